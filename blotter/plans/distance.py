@@ -21,8 +21,13 @@ from blotter.plans.stations import latest_stations, reprojected
 from blotter.session import work_dir
 from blotter.sources import crime_reports, police_stations, rev_geocodes
 
-# Most stations the nearest-station search inlines into one plan.
-MAX_NEAREST_CANDIDATES = 256
+# Stations compared per projection batch in the nearest-station search.
+NEAREST_BATCH = 32
+# Most station rows brought to the driver to be written into a plan as
+# constants; a station list is a short, fixed dimension.
+MAX_INLINE_STATIONS = 100_000
+# Most current stations paired with each other (the result is n(n - 1) rows).
+MAX_PAIRED_STATIONS = 10_000
 
 # Relative accuracy of the approximate percentiles is 1 / this.
 PERCENTILE_ACCURACY = 10_000
@@ -89,39 +94,59 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
     distance, the distance to the own precinct's station, and whether the two
     agree. An exact tie goes to the smaller precinct.
 
-    The current stations (one per precinct, checked to be at most
-    ``MAX_NEAREST_CANDIDATES``) enter the plan as constants, and every
-    report's distance to each of them is computed in the same projection
-    stages: a map over the report table with no join and no shuffle.
+    The current stations (one per precinct) enter the plan as constants, and
+    every report's distance to each of them is computed in projection stages:
+    a map over the report table with no join and no shuffle. Stations are
+    taken in batches of ``NEAREST_BATCH``; each batch folds its distances into
+    a running nearest (km, prec) and own-station distance, so the plan grows
+    linearly with the station count and every station is always compared.
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
     rows = collect_bounded(
         stations.select("prec", "station_lat", "station_lon").orderBy("prec"),
-        MAX_NEAREST_CANDIDATES,
+        MAX_INLINE_STATIONS,
         "the current station list",
     )
-    reports = located(crime_reports(spark, base_dir)).select("dr_no", "area", "lat", "lon")
-    pairs = [("lat", "lon", F.lit(r.station_lat), F.lit(r.station_lon), f"__d{i}") for i, r in enumerate(rows)]
-    dist = with_geodesic_km_many(reports, pairs)
-    candidates = F.array(
-        *[
-            F.when(F.col(f"__d{i}").isNotNull(), F.struct(F.col(f"__d{i}").alias("km"), F.lit(r.prec).alias("prec")))
-            for i, r in enumerate(rows)
-        ]
+    out = located(crime_reports(spark, base_dir)).select(
+        "dr_no",
+        "area",
+        "lat",
+        "lon",
+        F.lit(None).cast("struct<km:double,prec:int>").alias("__nearest"),
+        F.lit(None).cast("double").alias("__own"),
     )
-    nearest = F.array_min(candidates)
-    own = F.coalesce(*[F.when(F.col("area") == r.prec, F.col(f"__d{i}")) for i, r in enumerate(rows)], F.lit(None))
-    out = dist.select("dr_no", "area", nearest.alias("nearest"), own.cast("double").alias("own_km"))
+    for start in range(0, len(rows), NEAREST_BATCH):
+        batch = rows[start : start + NEAREST_BATCH]
+        names = [f"__d{start + i}" for i in range(len(batch))]
+        pairs = [
+            ("`lat`", "`lon`", _double_sql(r.station_lat), _double_sql(r.station_lon), name)
+            for r, name in zip(batch, names)
+        ]
+        out = with_geodesic_km_many(out, pairs)
+        candidates = [F.col("__nearest")] + [
+            F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("km"), F.lit(r.prec).cast("int").alias("prec")))
+            for r, name in zip(batch, names)
+        ]
+        # array_min skips NULLs and orders structs by km, then prec.
+        own = F.coalesce(F.col("__own"), *[F.when(F.col("area") == r.prec, F.col(n)) for r, n in zip(batch, names)])
+        out = out.select(
+            "dr_no", "area", "lat", "lon", F.array_min(F.array(*candidates)).alias("__nearest"), own.alias("__own")
+        )
     return out.select(
         "dr_no",
         "area",
-        F.col("nearest.prec").cast("int").alias("nearest_prec"),
-        F.col("nearest.km").alias("nearest_km"),
-        "own_km",
-        (F.col("nearest.prec") == F.col("area")).alias("is_own"),
+        F.col("__nearest.prec").alias("nearest_prec"),
+        F.col("__nearest.km").alias("nearest_km"),
+        F.col("__own").alias("own_km"),
+        (F.col("__nearest.prec") == F.col("area")).alias("is_own"),
     )
 
 
+def _double_sql(v: float) -> str:
+    """A Python float as a SQL double literal that round-trips exactly."""
+    return f"CAST({float(v)!r} AS DOUBLE)"
+
+
 def station_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between every ordered pair of distinct current stations.
 
@@ -129,8 +154,8 @@ def station_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     the station list alone, which is checked to be small before pairing.
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
-    if not is_bounded(stations, MAX_NEAREST_CANDIDATES):
-        raise ValueError(f"more than {MAX_NEAREST_CANDIDATES} current stations; pairing them is not supported")
+    if not is_bounded(stations, MAX_PAIRED_STATIONS):
+        raise ValueError(f"more than {MAX_PAIRED_STATIONS} current stations; pairing them is not supported")
     a = stations.select(F.col("prec").alias("prec_a"), F.col("station_lat").alias("lat_a"), F.col("station_lon").alias("lon_a"))
     b = stations.select(F.col("prec").alias("prec_b"), F.col("station_lat").alias("lat_b"), F.col("station_lon").alias("lon_b"))
     pairs = a.join(F.broadcast(b), F.col("prec_a") != F.col("prec_b"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import descent_label, integer_key, money_to_int, occurrence_year, zip5
 from blotter.functions.dates import text_year, text_year_int
+from blotter.plans.reports import located
 from blotter.operators import check_strategy, extreme_distinct, lookup_join, smallest_per_key
 from blotter.sources import crime_reports, rev_geocodes, zip_incomes
 
@@ -229,6 +230,21 @@ def zips_without_income(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select("zip", reason.alias("reason"), "report_count").where(F.col("reason").isNotNull())
 
 
+def unmatched_report_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located report positions that no reverse-geocode row has, with their
+    report counts.
+
+    Reports are counted per position first, so a block holding a large share
+    of all reports is one row before the anti join against the distinct
+    geocode points.
+    """
+    per_point = located(crime_reports(spark, base_dir)).groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).alias("report_count")
+    )
+    known = rev_geocodes(spark, base_dir).select("lat", "lon").distinct()
+    return lookup_join(per_point, known, ["lat", "lon"], how="left_anti")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over views named like the input tables.
 
@@ -328,3 +344,10 @@ SELECT z.zip, CASE WHEN i.k IS NULL THEN 'no_row' ELSE 'no_income' END AS reason
 FROM z LEFT JOIN i ON {_KEY.format('z.zip')} = i.k
 WHERE i.k IS NULL OR i.incomes = 0
 """
+
+UNMATCHED_COORDINATES_SQL = f"""
+SELECT r.lat, r.lon, count(*) AS report_count FROM {_REPORTS} r
+WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL AND r.lat <> 0 AND r.lon <> 0
+  AND NOT EXISTS (SELECT 1 FROM rev_geocodes g WHERE g.lat = r.lat AND g.lon = r.lon)
+GROUP BY 1, 2
+"""
