@@ -9,11 +9,13 @@ stage shuffles the report table itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import day_part, firearm_by_pattern, occurrence_month, occurrence_year
-from blotter.functions.geo import with_geodesic_km, with_geodesic_km_many
+from blotter.functions.geo import geodesic_km, with_geodesic_km
 from blotter.operators import collect_bounded, is_bounded, lookup_join
 from blotter.plans.income import one_zip_per_point
 from blotter.plans.reports import located
@@ -21,8 +23,12 @@ from blotter.plans.stations import latest_stations, reprojected
 from blotter.session import work_dir
 from blotter.sources import crime_reports, police_stations, rev_geocodes
 
-# Stations compared per projection batch in the nearest-station search.
-NEAREST_BATCH = 32
+# Mean Earth radius (IUGG), km, for the spherical shortlist distance.
+MEAN_EARTH_RADIUS_KM = 6371.0088
+# A spherical distance differs from the ellipsoidal one by less than 1%
+# (about 0.5% at worst); with e = 1% the ellipsoidally nearest station lies
+# within (1 + e) / (1 - e) of the spherically nearest one.
+SPHERE_MARGIN = 1.01 / 0.99
 # Most station rows brought to the driver to be written into a plan as
 # constants; a station list is a short, fixed dimension.
 MAX_INLINE_STATIONS = 100_000
@@ -94,12 +100,17 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
     distance, the distance to the own precinct's station, and whether the two
     agree. An exact tie goes to the smaller precinct.
 
-    The current stations (one per precinct) enter the plan as constants, and
-    every report's distance to each of them is computed in projection stages:
-    a map over the report table with no join and no shuffle. Stations are
-    taken in batches of ``NEAREST_BATCH``; each batch folds its distances into
-    a running nearest (km, prec) and own-station distance, so the plan grows
-    linearly with the station count and every station is always compared.
+    One narrow pass over the report table, with no join and no shuffle:
+
+    1. the current stations (one per precinct) enter the plan as constants,
+       and each report gets a cheap spherical distance to every one of them;
+    2. only stations within ``SPHERE_MARGIN`` of the spherically nearest can
+       be the nearest on the ellipsoid, since the two distances differ by well
+       under 1%; those and the own station form a short list, usually one or
+       two entries;
+    3. each listed station gets its exact ellipsoidal distance, and the
+       smallest (km, prec) wins. Adding the own station never changes the
+       minimum, since the true nearest is always on the list.
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
     rows = collect_bounded(
@@ -107,44 +118,62 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
         MAX_INLINE_STATIONS,
         "the current station list",
     )
-    out = located(crime_reports(spark, base_dir)).select(
+    reports = located(crime_reports(spark, base_dir)).select("dr_no", "area", "lat", "lon")
+    lat, lon, area = F.col("lat"), F.col("lon"), F.col("area")
+    entry_type = "array<struct<sphere_km:double,prec:int,station_lat:double,station_lon:double>>"
+    all_stations = F.array(
+        *[
+            F.struct(
+                _spherical_km(lat, lon, r.station_lat, r.station_lon).alias("sphere_km"),
+                F.lit(int(r.prec)).alias("prec"),
+                F.lit(float(r.station_lat)).alias("station_lat"),
+                F.lit(float(r.station_lon)).alias("station_lon"),
+            )
+            for r in rows
+        ]
+    ).cast(entry_type)
+    # Each step is its own column, so no array is evaluated twice.
+    staged = reports.select("dr_no", "area", "lat", "lon", all_stations.alias("stations"))
+    staged = staged.withColumn(
+        "bound", F.array_min(F.transform("stations", lambda c: c["sphere_km"])) * SPHERE_MARGIN
+    )
+    staged = staged.select(
         "dr_no",
         "area",
         "lat",
         "lon",
-        F.lit(None).cast("struct<km:double,prec:int>").alias("__nearest"),
-        F.lit(None).cast("double").alias("__own"),
+        F.filter("stations", lambda c: (c["sphere_km"] <= F.col("bound")) | (c["prec"] == area)).alias("shortlist"),
     )
-    for start in range(0, len(rows), NEAREST_BATCH):
-        batch = rows[start : start + NEAREST_BATCH]
-        names = [f"__d{start + i}" for i in range(len(batch))]
-        pairs = [
-            ("`lat`", "`lon`", _double_sql(r.station_lat), _double_sql(r.station_lon), name)
-            for r, name in zip(batch, names)
-        ]
-        out = with_geodesic_km_many(out, pairs)
-        candidates = [F.col("__nearest")] + [
-            F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("km"), F.lit(r.prec).cast("int").alias("prec")))
-            for r, name in zip(batch, names)
-        ]
-        # array_min skips NULLs and orders structs by km, then prec.
-        own = F.coalesce(F.col("__own"), *[F.when(F.col("area") == r.prec, F.col(n)) for r, n in zip(batch, names)])
-        out = out.select(
-            "dr_no", "area", "lat", "lon", F.array_min(F.array(*candidates)).alias("__nearest"), own.alias("__own")
-        )
+    staged = staged.select(
+        "dr_no",
+        "area",
+        F.transform(
+            "shortlist",
+            lambda c: F.struct(
+                geodesic_km(lat, lon, c["station_lat"], c["station_lon"]).alias("km"), c["prec"].alias("prec")
+            ),
+        ).alias("measured"),
+    )
+    own = F.try_element_at(F.filter("measured", lambda m: m["prec"] == area), F.lit(1))
+    out = staged.select("dr_no", "area", F.array_min("measured").alias("nearest"), own["km"].alias("own_km"))
     return out.select(
         "dr_no",
         "area",
-        F.col("__nearest.prec").alias("nearest_prec"),
-        F.col("__nearest.km").alias("nearest_km"),
-        F.col("__own").alias("own_km"),
-        (F.col("__nearest.prec") == F.col("area")).alias("is_own"),
+        F.col("nearest.prec").alias("nearest_prec"),
+        F.col("nearest.km").alias("nearest_km"),
+        "own_km",
+        (F.col("nearest.prec") == F.col("area")).alias("is_own"),
     )
 
 
-def _double_sql(v: float) -> str:
-    """A Python float as a SQL double literal that round-trips exactly."""
-    return f"CAST({float(v)!r} AS DOUBLE)"
+def _spherical_km(lat: Column, lon: Column, lat2: float, lon2: float) -> Column:
+    """Great-circle (haversine) distance in km on a sphere of the mean
+    Earth radius, to a fixed point."""
+    p1, p2 = F.radians(lat), F.lit(math.radians(lat2))
+    dphi = p2 - p1
+    dlam = F.lit(math.radians(lon2)) - F.radians(lon)
+    h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * math.cos(math.radians(lat2)) * F.pow(F.sin(dlam / 2), 2)
+    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * MEAN_EARTH_RADIUS_KM)
 
 
 def station_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
