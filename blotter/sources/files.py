@@ -51,7 +51,11 @@ def read_csv_fields(spark: SparkSession, paths: str | Sequence[str], positions:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header; NULL becomes an empty field."""
+    """Write CSV with a header; NULL becomes an empty field.
+
+    An empty string is written as ``""`` but, like NULL, reads back as NULL:
+    with NULL written as an empty field, the reader cannot tell them apart.
+    """
     df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 

@@ -4,9 +4,10 @@ a continuous Parquet ingest of arriving report files.
 Aggregating jobs keep one row of state per group (parts of the day, months,
 divisions): a few hundred rows at most, whatever the number of reports. Each
 micro-batch emits the whole, small result (complete mode) and writes it to
-``<result_dir>/batch=<id>``. A batch that is replayed after a restart
-rewrites the same folder with the same rows, so the newest folder is always
-the result of every row read so far, each counted once.
+a new folder under ``<result_dir>/batch=<id>``. A batch that is replayed
+after a restart writes the same rows again beside the first copy, so the
+newest batch always holds the result of every row read so far, each counted
+once.
 
 The ingest job appends rows through Spark's file sink, whose metadata log
 commits each batch's files atomically; a reader of the table sees only
@@ -15,6 +16,7 @@ committed batches, so a restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +56,17 @@ def report_stream(
 
 
 def _write_snapshot(result_dir: str, finish=None):
-    """foreachBatch writer: the complete result of batch ``id`` goes to
-    ``<result_dir>/batch=<id>``, replacing whatever a replay left there."""
+    """foreachBatch writer: the complete result of batch ``id`` goes to a new
+    folder ``<result_dir>/batch=<id>/attempt=<unique>``.
+
+    A batch replayed after a restart writes the same rows to a folder of its
+    own; nothing already written is replaced or removed.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/batch={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        out.write.mode("errorifexists").parquet(f"{result_dir.rstrip('/')}/batch={batch_id}/attempt={attempt}")
 
     return write
 
@@ -85,12 +92,14 @@ def _run(
 def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
     """The newest batch's result written by a streaming job.
 
-    Batch folders are listed through Spark's file index (partition
-    discovery), and only the newest batch is read.
+    Batch and attempt folders are found by Spark's partition discovery. Every
+    committed attempt of a batch holds the same rows (an attempt that failed
+    before its commit left no data files), so the first one is taken.
     """
     snapshots = spark.read.parquet(result_dir)
-    newest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == newest).drop("batch")
+    newest = snapshots.where(F.col("batch") == snapshots.agg(F.max("batch")).first()[0])
+    first_attempt = newest.agg(F.min("attempt")).first()[0]
+    return newest.where(F.col("attempt") == first_attempt).drop("batch", "attempt")
 
 
 def street_day_parts_stream(reports: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
