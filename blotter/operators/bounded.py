@@ -32,10 +32,16 @@ def lookup_join(
     on: str | Sequence[str] | Column,
     how: str = "inner",
     max_rows: int = MAX_BROADCAST_ROWS,
+    count_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a dimension, broadcasting the dimension when its
-    row count is proven to be at most ``max_rows``; otherwise a shuffle join."""
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and is_bounded(dim, max_rows):
+    row count is proven to be at most ``max_rows``; otherwise a shuffle join.
+
+    ``count_of``, if given, is counted instead of ``dim``: a cheaper table
+    with at least as many rows, such as the keys ``dim`` is computed from.
+    """
+    counted = dim if count_of is None else count_of
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and is_bounded(counted, max_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import day_part, firearm_by_pattern, occurrence_month, occurrence_year
-from blotter.functions.geo import geodesic_km, with_geodesic_km
+from blotter.functions.geo import geodesic_km, with_geodesic_km, with_geodesic_km_many
 from blotter.operators import collect_bounded, is_bounded, lookup_join
 from blotter.plans.income import one_zip_per_point
 from blotter.plans.reports import located
@@ -100,17 +100,13 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
     distance, the distance to the own precinct's station, and whether the two
     agree. An exact tie goes to the smaller precinct.
 
-    One narrow pass over the report table, with no join and no shuffle:
-
-    1. the current stations (one per precinct) enter the plan as constants,
-       and each report gets a cheap spherical distance to every one of them;
-    2. only stations within ``SPHERE_MARGIN`` of the spherically nearest can
-       be the nearest on the ellipsoid, since the two distances differ by well
-       under 1%; those and the own station form a short list, usually one or
-       two entries;
-    3. each listed station gets its exact ellipsoidal distance, and the
-       smallest (km, prec) wins. Adding the own station never changes the
-       minimum, since the true nearest is always on the list.
+    The answer depends only on a report's position and area, and reports pile
+    up on a limited set of block positions. So the search runs once per
+    distinct (lat, lon, area), found by an aggregation that combines map-side
+    (a block holding a third of all reports is one row per task before the
+    shuffle), and the per-position answers are joined back to the reports
+    through a size-checked lookup join: broadcast while the position table is
+    proven small, a shuffle join otherwise.
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
     rows = collect_bounded(
@@ -119,50 +115,96 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
         "the current station list",
     )
     reports = located(crime_reports(spark, base_dir)).select("dr_no", "area", "lat", "lon")
-    lat, lon, area = F.col("lat"), F.col("lon"), F.col("area")
-    entry_type = "array<struct<sphere_km:double,prec:int,station_lat:double,station_lon:double>>"
-    all_stations = F.array(
-        *[
-            F.struct(
-                _spherical_km(lat, lon, r.station_lat, r.station_lon).alias("sphere_km"),
-                F.lit(int(r.prec)).alias("prec"),
-                F.lit(float(r.station_lat)).alias("station_lat"),
-                F.lit(float(r.station_lon)).alias("station_lon"),
-            )
-            for r in rows
-        ]
-    ).cast(entry_type)
-    # Each step is its own column, so no array is evaluated twice.
-    staged = reports.select("dr_no", "area", "lat", "lon", all_stations.alias("stations"))
-    staged = staged.withColumn(
-        "bound", F.array_min(F.transform("stations", lambda c: c["sphere_km"])) * SPHERE_MARGIN
-    )
-    staged = staged.select(
+    points = reports.select("area", "lat", "lon").distinct()
+    answers = nearest_stations(points, rows)
+    # One answer per point: counting the points bounds the answers.
+    joined = lookup_join(reports, answers, ["area", "lat", "lon"], count_of=points)
+    return joined.select(
         "dr_no",
         "area",
-        "lat",
-        "lon",
-        F.filter("stations", lambda c: (c["sphere_km"] <= F.col("bound")) | (c["prec"] == area)).alias("shortlist"),
+        "nearest_prec",
+        "nearest_km",
+        "own_km",
+        (F.col("nearest_prec") == F.col("area")).alias("is_own"),
     )
-    staged = staged.select(
-        "dr_no",
-        "area",
+
+
+def nearest_stations(points: DataFrame, rows: list) -> DataFrame:
+    """(area, lat, lon, nearest_prec, nearest_km, own_km) per row of
+    ``points`` (area, lat, lon), against the stations in ``rows`` (prec,
+    station_lat, station_lon), which enter the plan as constants.
+
+    1. Each point gets a cheap spherical distance to every station.
+    2. Only stations within ``SPHERE_MARGIN`` of the spherically nearest can
+       be the nearest on the ellipsoid, since the two distances differ by well
+       under 1%. Usually that leaves one or two: the exact distance to the two
+       spherically nearest stations and to the own station is computed, and
+       the smaller (km, prec) wins.
+    3. A point with three or more stations inside the margin (nearly
+       equidistant from them) gets the exact distance to every station inside
+       the margin instead.
+    """
+    if not rows:
+        return points.select(
+            "area",
+            "lat",
+            "lon",
+            F.lit(None).cast("int").alias("nearest_prec"),
+            F.lit(None).cast("double").alias("nearest_km"),
+            F.lit(None).cast("double").alias("own_km"),
+        )
+    lat, lon, area = F.col("lat"), F.col("lon"), F.col("area")
+    entries = [
+        F.struct(
+            _spherical_km(lat, lon, r.station_lat, r.station_lon).alias("sphere_km"),
+            F.lit(int(r.prec)).alias("prec"),
+            F.lit(float(r.station_lat)).alias("station_lat"),
+            F.lit(float(r.station_lon)).alias("station_lon"),
+        )
+        for r in rows
+    ]
+    ranked = points.select("area", "lat", "lon", F.array(*entries).alias("stations"))
+    first = F.array_min("stations")
+    ranked = ranked.select("area", "lat", "lon", "stations", first.alias("first"))
+    bound = F.col("first.sphere_km") * SPHERE_MARGIN
+    second = F.array_min(F.filter("stations", lambda c: c["prec"] != F.col("first.prec")))
+    inside = F.size(F.filter("stations", lambda c: c["sphere_km"] <= bound))
+    own = F.try_element_at(F.filter("stations", lambda c: c["prec"] == area), F.lit(1))
+    ranked = ranked.select(
+        "area", "lat", "lon", "stations", "first",
+        second.alias("second"), inside.alias("inside"), own.alias("own"),
+    )
+    measured = with_geodesic_km_many(
+        ranked,
+        [
+            ("`lat`", "`lon`", "`first`.`station_lat`", "`first`.`station_lon`", "first_km"),
+            ("`lat`", "`lon`", "`second`.`station_lat`", "`second`.`station_lon`", "second_km"),
+            ("`lat`", "`lon`", "`own`.`station_lat`", "`own`.`station_lon`", "own_km"),
+        ],
+    )
+    two_nearest = F.array_min(
+        F.array(
+            F.struct(F.col("first_km").alias("km"), F.col("first.prec").alias("prec")),
+            F.struct(F.col("second_km").alias("km"), F.col("second.prec").alias("prec")),
+        )
+    )
+    every_inside = F.array_min(
         F.transform(
-            "shortlist",
+            F.filter("stations", lambda c: c["sphere_km"] <= F.col("first.sphere_km") * SPHERE_MARGIN),
             lambda c: F.struct(
                 geodesic_km(lat, lon, c["station_lat"], c["station_lon"]).alias("km"), c["prec"].alias("prec")
             ),
-        ).alias("measured"),
+        )
     )
-    own = F.try_element_at(F.filter("measured", lambda m: m["prec"] == area), F.lit(1))
-    out = staged.select("dr_no", "area", F.array_min("measured").alias("nearest"), own["km"].alias("own_km"))
+    nearest = F.when(F.col("inside") <= 2, two_nearest).otherwise(every_inside)
+    out = measured.select("area", "lat", "lon", nearest.alias("nearest"), "own_km")
     return out.select(
-        "dr_no",
         "area",
+        "lat",
+        "lon",
         F.col("nearest.prec").alias("nearest_prec"),
         F.col("nearest.km").alias("nearest_km"),
         "own_km",
-        (F.col("nearest.prec") == F.col("area")).alias("is_own"),
     )
 
 
