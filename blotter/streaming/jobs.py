@@ -31,9 +31,10 @@ from blotter.plans.distance import station_positions
 from blotter.plans.reports import located, monthly_counts
 from blotter.schemas import CRIME_SCHEMA
 
-# Files read per micro-batch: bounds the work of one batch while a backlog of
-# files is caught up.
-FILES_PER_BATCH = 1
+# Most files read per micro-batch: bounds the work of one batch while a
+# backlog of files is caught up, without paying a batch's fixed cost (state
+# commit, result write) for every single file.
+FILES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
