@@ -23,6 +23,7 @@ from blotter.functions import descent_label, integer_key, money_to_int, occurren
 from blotter.functions.dates import text_year, text_year_int
 from blotter.plans.reports import located
 from blotter.operators import check_strategy, extreme_distinct, lookup_join, smallest_per_key
+from blotter.session import cut_lineage
 from blotter.sources import crime_reports, rev_geocodes, zip_incomes
 
 # Year and number of extreme incomes of the income-extremes analyses.
@@ -189,7 +190,9 @@ def victim_income_bottom3(spark: SparkSession, base_dir: str, year: int = DEFAUL
 
 def income_extremes_descent(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, k: int = DEFAULT_K) -> DataFrame:
     """Victims of ``year`` by descent in the k richest and k poorest ZIP areas."""
-    return counts_in_extremes(_priced_victim_counts(spark, base_dir, year), k)
+    # The counts feed three branches (the counts and both extremes); they are
+    # one row per position and descent, so writing them once is cheap.
+    return counts_in_extremes(cut_lineage(_priced_victim_counts(spark, base_dir, year), "victim-counts"), k)
 
 
 def victims_in_extreme_income_zips(
@@ -211,7 +214,7 @@ def income_extremes_by_year(spark: SparkSession, base_dir: str, k: int = DEFAULT
     points = point_incomes(rev_geocodes(spark, base_dir), zip_incomes(spark, base_dir))
     reports = victims(crime_reports(spark, base_dir)).withColumn("year", text_year_int("date_occ"))
     reports = reports.where(F.col("year").isNotNull())
-    joined = victim_counts_with_income(reports, points, by=["year"])
+    joined = cut_lineage(victim_counts_with_income(reports, points, by=["year"]), "victim-counts")
     return counts_in_extremes(joined, k, by=("year",)).select("year", "side", "descent", "victim_count")
 
 

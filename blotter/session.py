@@ -20,7 +20,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -82,3 +82,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the
+    checkpoint root and return it read back.
+
+    For a small intermediate table used by several branches of one plan:
+    each branch then reads the written table instead of recomputing it from
+    the inputs, and a lost executor costs a re-read, not a recomputation.
+    Unlike ``DataFrame.checkpoint``, the table is computed once.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
