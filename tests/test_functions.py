@@ -81,3 +81,12 @@ def test_no_python_workers(spark):
     out = df.select(day_part("t"), descent_label("c"), money_to_int("m"), firearm_by_pattern("w"), F.lit(1))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_age_bands(spark):
+    from blotter.plans.profiles import age_band
+
+    ages = [-2, 0, None, 1, 17, 18, 24, 25, 64, 65, 120]
+    assert values(spark, ages, "vict_age int", age_band("vict_age")) == [
+        None, None, None, "0-17", "0-17", "18-24", "18-24", "25-34", "55-64", "65+", "65+",
+    ]

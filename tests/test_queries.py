@@ -3,7 +3,7 @@ the odd tables (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from blotter.plans import day_parts, distance, income, peak_months, reports, stations
+from blotter.plans import day_parts, distance, income, peak_months, profiles, reports, stations
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -44,6 +44,8 @@ CASES = [
     (reports.occurrence_dates_parsed, reports.OCCURRENCE_DATES_SQL),
     (reports.invalid_occurrence_dates, reports.INVALID_DATES_SQL),
     (reports.duplicate_report_numbers, reports.DUPLICATE_NUMBERS_SQL),
+    (profiles.victims_by_area_age_band, profiles.VICTIMS_BY_AREA_AGE_BAND_SQL),
+    (profiles.report_delay_by_year, profiles.REPORT_DELAY_BY_YEAR_SQL),
 ]
 
 
