@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import day_part, firearm_by_pattern, occurrence_month, occurrence_year
-from blotter.functions.geo import geodesic_km, with_geodesic_km, with_geodesic_km_many
+from blotter.functions.geo import (
+    geodesic_km,
+    geodesic_km_sql,
+    lambert_to_latlon_sql,
+    with_geodesic_km,
+    with_geodesic_km_many,
+)
 from blotter.operators import collect_bounded, is_bounded, lookup_join
 from blotter.plans.income import one_zip_per_point
 from blotter.plans.reports import located
@@ -271,3 +277,82 @@ def crime_reports_enriched(spark: SparkSession, base_dir: str, dest: str | None
     table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over views named like the input tables. The
+# projection and distance are the same formulas as above, as nested selects.
+
+_REPORTS = "(SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present)"
+_LOCATED = f"(SELECT * FROM {_REPORTS} WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0)"
+_FIREARM_LOCATED = f"(SELECT * FROM {_LOCATED} WHERE regexp_matches(CAST(weapon_used_cd AS VARCHAR), '1[0-9]{{2}}'))"
+_STATION_LAT, _STATION_LON = lambert_to_latlon_sql("x", "y")
+_STATIONS = f"(SELECT fid, prec, division, {_STATION_LAT} AS station_lat, {_STATION_LON} AS station_lon FROM police_stations)"
+_LATEST = f"(SELECT * FROM {_STATIONS} QUALIFY row_number() OVER (PARTITION BY prec ORDER BY fid DESC) = 1)"
+
+STATIONS_REPROJECTED_SQL = f"SELECT fid, prec, division, station_lat AS lat, station_lon AS lon FROM {_STATIONS}"
+
+INCIDENT_STATION_DISTANCE_SQL = "SELECT * FROM " + geodesic_km_sql(
+    f"(SELECT r.dr_no, r.area, s.fid, r.lat, r.lon, s.station_lat, s.station_lon "
+    f"FROM {_LOCATED} r JOIN {_STATIONS} s ON r.area = s.prec)",
+    ["dr_no", "area", "fid", "lat", "lon", "station_lat", "station_lon"],
+    "lat", "lon", "station_lat", "station_lon",
+)
+
+_FIREARM_DISTANCES = geodesic_km_sql(
+    f"(SELECT s.division, CAST(year(try_strptime(r.date_occ, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER) AS year, "
+    f"r.lat, r.lon, s.station_lat, s.station_lon FROM {_FIREARM_LOCATED} r JOIN {_STATIONS} s ON r.area = s.prec)",
+    ["division", "year"],
+    "lat", "lon", "station_lat", "station_lon",
+)
+
+DIVISION_FIREARM_DISTANCE_SQL = f"""
+SELECT division, count(*) AS incident_count, avg(distance_km) AS avg_distance_km
+FROM {_FIREARM_DISTANCES} GROUP BY division ORDER BY incident_count DESC, division
+"""
+
+DIVISION_DISTANCE_BY_YEAR_SQL = f"""
+SELECT division, year, count(*) AS incident_count, avg(distance_km) AS avg_distance_km
+FROM {_FIREARM_DISTANCES} GROUP BY division, year
+"""
+
+STATION_PAIR_DISTANCES_SQL = "SELECT * FROM " + geodesic_km_sql(
+    f"(SELECT a.prec AS prec_a, b.prec AS prec_b, a.station_lat AS lat_a, a.station_lon AS lon_a, "
+    f"b.station_lat AS lat_b, b.station_lon AS lon_b FROM {_LATEST} a JOIN {_LATEST} b ON a.prec <> b.prec)",
+    ["prec_a", "prec_b"],
+    "lat_a", "lon_a", "lat_b", "lon_b",
+)
+
+NEAREST_STATION_SQL = f"""
+SELECT any_value(dr_no) AS dr_no, any_value(area) AS area,
+       CAST(first(prec ORDER BY distance_km, prec) AS INTEGER) AS nearest_prec,
+       min(distance_km) AS nearest_km,
+       max(distance_km) FILTER (WHERE prec = area) AS own_km,
+       first(prec ORDER BY distance_km, prec) = any_value(area) AS is_own
+FROM {geodesic_km_sql(
+    f"(SELECT r.rid, r.dr_no, r.area, s.prec, r.lat, r.lon, s.station_lat, s.station_lon "
+    f"FROM (SELECT row_number() OVER () AS rid, * FROM {_LOCATED}) r CROSS JOIN {_LATEST} s)",
+    ["rid", "dr_no", "area", "prec"],
+    "lat", "lon", "station_lat", "station_lon",
+)}
+GROUP BY rid
+"""
+
+CRIME_REPORTS_ENRICHED_SQL = "SELECT * FROM " + geodesic_km_sql(
+    f"""(SELECT r.extract, r.dr_no, r.area,
+           CAST(year(try_strptime(r.date_occ, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER) AS occ_year,
+           CAST(month(try_strptime(r.date_occ, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER) AS occ_month,
+           CASE WHEN r.time_occ >= 500 AND r.time_occ < 1200 THEN 'Morning'
+                WHEN r.time_occ >= 1200 AND r.time_occ < 1700 THEN 'Afternoon'
+                WHEN r.time_occ >= 1700 AND r.time_occ < 2100 THEN 'Evening' ELSE 'Night' END AS day_part,
+           g.zip, r.plat, r.plon, s.station_lat, s.station_lon
+    FROM (SELECT *, CASE WHEN lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0 THEN lat END AS plat,
+                    CASE WHEN lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0 THEN lon END AS plon
+          FROM (SELECT 1 AS extract, * FROM crimes_2010_2019 UNION ALL SELECT 2 AS extract, * FROM crimes_2020_present)) r
+    LEFT JOIN (SELECT lat, lon, min(substr(zipcode, 1, 5)) AS zip FROM rev_geocodes GROUP BY lat, lon) g
+           ON r.plat = g.lat AND r.plon = g.lon
+    LEFT JOIN {_LATEST} s ON r.area = s.prec)""",
+    ["extract", "dr_no", "area", "occ_year", "occ_month", "day_part", "zip"],
+    "plat", "plon", "station_lat", "station_lon",
+    out="station_km",
+)

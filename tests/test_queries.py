@@ -45,6 +45,13 @@ CASES = [
     (reports.invalid_occurrence_dates, reports.INVALID_DATES_SQL),
     (reports.duplicate_report_numbers, reports.DUPLICATE_NUMBERS_SQL),
     (profiles.victims_by_area_age_band, profiles.VICTIMS_BY_AREA_AGE_BAND_SQL),
+    (stations.stations_reprojected, distance.STATIONS_REPROJECTED_SQL),
+    (distance.incident_station_distance, distance.INCIDENT_STATION_DISTANCE_SQL),
+    (distance.division_firearm_distance, distance.DIVISION_FIREARM_DISTANCE_SQL),
+    (distance.division_distance_by_year, distance.DIVISION_DISTANCE_BY_YEAR_SQL),
+    (distance.station_pair_distances, distance.STATION_PAIR_DISTANCES_SQL),
+    (distance.nearest_station_per_incident, distance.NEAREST_STATION_SQL),
+    (distance.crime_reports_enriched, distance.CRIME_REPORTS_ENRICHED_SQL),
     (profiles.report_delay_by_year, profiles.REPORT_DELAY_BY_YEAR_SQL),
 ]
 
