@@ -267,15 +267,28 @@ def enrich_reports(reports: DataFrame, geocodes: DataFrame, stations: DataFrame)
 
 def crime_reports_enriched(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Write the analysis-ready report table to ``dest`` (a fresh folder under
-    the checkpoint root if not given) as Parquet and return it read back."""
+    the checkpoint root if not given) as Parquet partitioned by occ_year, and
+    return it read back."""
     table = enrich_reports(
         crime_reports(spark, base_dir, with_extract=True),
         rev_geocodes(spark, base_dir),
         police_stations(spark, base_dir),
     )
     path = dest or work_dir(spark, "reports-enriched")
-    table.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # Partitioned by occurrence year, so later jobs over some years read only
+    # those folders. The writer sorts each task's rows by year locally; no
+    # shuffle is added.
+    table.write.mode("errorifexists").partitionBy("occ_year").parquet(path)
+    return spark.read.parquet(path).select(
+        F.col("extract").cast("int"),
+        "dr_no",
+        F.col("area").cast("int"),
+        F.col("occ_year").cast("int"),
+        F.col("occ_month").cast("int"),
+        "day_part",
+        "zip",
+        "station_km",
+    )
 
 
 

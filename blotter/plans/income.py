@@ -129,6 +129,8 @@ def zip_join_by_strategy(spark: SparkSession, base_dir: str, strategy: str = "me
 
     The name is checked before anything is read. Every strategy gives the
     same rows; the choice is the caller's, so no size check is applied.
+    ``shuffle_replicate_nl`` compares every report with every geocode point
+    and suits small inputs only.
     """
     check_strategy(strategy)
     geo = one_zip_per_point(rev_geocodes(spark, base_dir))

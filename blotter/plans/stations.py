@@ -81,8 +81,9 @@ def firearm_station_lookup_from_csv(
     """The station lookup over CSV files read as untyped fields by position.
 
     All report files are read as one input. A report is a firearm report when
-    its weapon field is non-empty and starts with 1. The station file is read
-    in line order and, per precinct, only its last line counts.
+    its weapon field is non-empty and starts with 1. The station file (one
+    file, or a folder holding one) is read in line order and, per precinct,
+    only its last line counts.
     """
     reports = read_csv_fields(spark, report_paths, REPORT_FIELDS)
     reports = reports.where(F.col("weapon").startswith("1")).select(
