@@ -147,3 +147,9 @@ FROM {_REPORTS} GROUP BY area
 """
 
 STATIONS_LATEST_SQL = f"SELECT prec, fid, division, location, x, y FROM {_LATEST}"
+
+FIREARM_STATION_PREVIEW_SQL = f"""
+{FIREARM_STATION_LOOKUP_SQL.strip()}
+ORDER BY area NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, division NULLS FIRST, x NULLS FIRST, y NULLS FIRST
+LIMIT 10
+"""

@@ -47,4 +47,15 @@ def sql_over_report_views(spark: SparkSession, base_dir: str, query: str = DIVIS
     return sql_over_views(spark, query, report_views(spark, base_dir))
 
 
-__all__ = ["DIVISION_YEAR_SQL", "report_views", "sql_over_report_views"]
+# The same question in the DuckDB dialect, over views named like the inputs.
+DIVISION_YEAR_DUCKDB_SQL = """
+SELECT s.division AS "division", CAST(year(try_strptime(r.date_occ, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER) AS "year",
+       sum(CASE WHEN r.premis_desc = 'STREET' THEN 1 ELSE 0 END) AS "street reports",
+       sum(CASE WHEN CAST(r.weapon_used_cd AS VARCHAR) LIKE '1%' THEN 1 ELSE 0 END) AS "firearm reports"
+FROM (SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present) r
+JOIN (SELECT prec, division FROM police_stations QUALIFY row_number() OVER (PARTITION BY prec ORDER BY fid DESC) = 1) s
+  ON r.area = s.prec
+GROUP BY 1, 2
+"""
+
+__all__ = ["DIVISION_YEAR_DUCKDB_SQL", "DIVISION_YEAR_SQL", "report_views", "sql_over_report_views"]

@@ -3,7 +3,7 @@ the odd tables (NULLs, repeated rows, repeated keys)."""
 
 import pytest
 
-from blotter.plans import day_parts, distance, income, peak_months, profiles, reports, stations
+from blotter.plans import day_parts, distance, income, peak_months, profiles, reports, stations, views
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     (reports.invalid_occurrence_dates, reports.INVALID_DATES_SQL),
     (reports.duplicate_report_numbers, reports.DUPLICATE_NUMBERS_SQL),
     (profiles.victims_by_area_age_band, profiles.VICTIMS_BY_AREA_AGE_BAND_SQL),
+    (stations.firearm_station_preview, stations.FIREARM_STATION_PREVIEW_SQL),
+    (views.sql_over_report_views, views.DIVISION_YEAR_DUCKDB_SQL),
     (stations.stations_reprojected, distance.STATIONS_REPROJECTED_SQL),
     (distance.incident_station_distance, distance.INCIDENT_STATION_DISTANCE_SQL),
     (distance.division_firearm_distance, distance.DIVISION_FIREARM_DISTANCE_SQL),
