@@ -68,7 +68,8 @@ def street_day_parts_from_csv(spark: SparkSession, paths: Sequence[str]) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above.
 
 _DAY_PART_SQL = """CASE WHEN time_occ >= 500 AND time_occ < 1200 THEN 'Morning'
        WHEN time_occ >= 1200 AND time_occ < 1700 THEN 'Afternoon'

@@ -293,8 +293,9 @@ def crime_reports_enriched(spark: SparkSession, base_dir: str, dest: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables. The
-# projection and distance are the same formulas as above, as nested selects.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above. The projection and distance are the
+# same formulas as above, as chains of materialized stages.
 
 _REPORTS = "(SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present)"
 _LOCATED = f"(SELECT * FROM {_REPORTS} WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0)"

@@ -251,7 +251,8 @@ def unmatched_report_coordinates(spark: SparkSession, base_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above.
 
 _REPORTS = "(SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present)"
 _GEO = "(SELECT lat, lon, min(substr(zipcode, 1, 5)) AS zip FROM rev_geocodes GROUP BY lat, lon)"

@@ -80,7 +80,8 @@ def peak_months_sql_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above.
 
 _MONTHLY_SQL = """
 SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, count(*) AS incident_count

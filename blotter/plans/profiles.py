@@ -75,7 +75,8 @@ def report_delay_by_year(spark: SparkSession, base_dir: str, late_after_days: in
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above.
 
 _REPORTS = "(SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present)"
 

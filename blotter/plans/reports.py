@@ -194,7 +194,8 @@ def precinct_station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above.
 
 REPORTS_UNION_SQL = """
 SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present

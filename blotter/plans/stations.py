@@ -120,7 +120,8 @@ def stations_reprojected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named like the input tables.
+# The same results as SQL (DuckDB dialect) over views named like the input
+# tables, for checking the jobs above.
 
 _REPORTS = "(SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present)"
 _LATEST = "(SELECT * FROM police_stations QUALIFY row_number() OVER (PARTITION BY prec ORDER BY fid DESC) = 1)"
