@@ -1,4 +1,4 @@
-"""Victim age profiles and reporting delays.
+"""Victim age profiles, reporting delays and case-status revisions.
 
 Both are single aggregations over the report table, combined map-side, so
 skewed areas or years shuffle no more than one partial row per group and
@@ -74,6 +74,25 @@ def report_delay_by_year(spark: SparkSession, base_dir: str, late_after_days: in
     )
 
 
+def status_changes_per_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report numbers filed again with a different case status, per area and
+    set of statuses seen.
+
+    A report number counts when its rows (over both extracts) carry at least
+    two distinct non-NULL statuses; nothing orders the versions, so the
+    statuses are given as a sorted, comma-joined set. One row per (area,
+    statuses): report_count. The first aggregation reduces each report
+    number to its few distinct statuses map-side, so a report number never
+    brings more than a handful of values into one group.
+    """
+    reports = crime_reports(spark, base_dir).where(F.col("status").isNotNull())
+    versions = reports.groupBy("dr_no", "area").agg(F.array_sort(F.collect_set("status")).alias("seen"))
+    changed = versions.where(F.size("seen") >= 2)
+    return changed.groupBy("area", F.array_join("seen", ",").alias("statuses")).agg(
+        F.count(F.lit(1)).alias("report_count")
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results as SQL (DuckDB dialect) over views named like the input
 # tables, for checking the jobs above.
@@ -98,3 +117,10 @@ FROM (SELECT CAST(try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS o,
              CAST(try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS r FROM {_REPORTS})
 WHERE o IS NOT NULL AND r IS NOT NULL GROUP BY 1
 """
+
+STATUS_CHANGES_PER_AREA_SQL = f"""
+SELECT area, statuses, count(*) AS report_count FROM (
+  SELECT dr_no, area, string_agg(DISTINCT status, ',' ORDER BY status) AS statuses, count(DISTINCT status) AS n
+  FROM {_REPORTS} WHERE status IS NOT NULL GROUP BY dr_no, area)
+WHERE n >= 2 GROUP BY 1, 2
+"""

@@ -55,6 +55,7 @@ CASES = [
     (distance.nearest_station_per_incident, distance.NEAREST_STATION_SQL),
     (distance.crime_reports_enriched, distance.CRIME_REPORTS_ENRICHED_SQL),
     (profiles.report_delay_by_year, profiles.REPORT_DELAY_BY_YEAR_SQL),
+    (profiles.status_changes_per_area, profiles.STATUS_CHANGES_PER_AREA_SQL),
 ]
 
 
