@@ -16,11 +16,12 @@ remain unconnected in a shared list are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,18 @@ from blotter.llm.components import connected_components
 from blotter.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from blotter.session import cut_lineage
 
-#: Shingles in at least this share of the documents count as common. There are
-#: at most (mean set size / share) of them, which bounds the list every task gets.
-COMMON_SHARE = 0.001
+#: Cells of the table by which tasks tell common shingles from rare ones: one byte
+#: each, whatever the size of the corpus.
+CELLS = 1 << 24
+_PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
+_CELL_SHIFT = np.uint64(40)
+_BLOCK = 1 << 16
 #: Reading one list entry costs this much of writing one.
 READ_COST = 0.1
+#: A heavy set must meet a partner in one list for every so many of its shingles.
+SPAN = 16
+#: Rounds in which unconnected sets are compared with one hub per list.
+HUB_ROUNDS = 2
 #: Members of one hub that a task compares.
 HUB_SLICE = 2_000
 
@@ -42,6 +50,13 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def shared_entries(size: int, light: int) -> int:
+    """Single lists in which a set meets any similar set at least. Asking for more
+    than one makes a heavy set enter as many more lists, and spares it the
+    comparison with texts that merely share a passage."""
+    return 1 if size <= light else 1 + size // SPAN
+
+
 def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
@@ -63,7 +78,7 @@ def _profile(words: int):
                 ["id", "set_id", "size", "shingle", "docs"],
             )
             found, docs = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
-            often = docs > 2
+            often = docs > 1
             if often.any():
                 none = pa.nulls(int(often.sum()), pa.int64())
                 yield pa.record_batch(
@@ -74,37 +89,58 @@ def _profile(words: int):
     return run
 
 
-def rarest(shingles: np.ndarray, common: np.ndarray, rank: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` shingles in the corpus-wide order: those not in the
-    sorted array ``common`` by hash, then the common ones by ``rank``."""
-    if not len(common):
-        return shingles[:count]
-    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    known = common[at] == shingles
-    if not known.any():
-        return shingles[:count]
-    late = shingles[known][np.argsort(rank[at[known]])]
-    return np.concatenate([shingles[~known], late])[:count]
+def rarest(shingles: np.ndarray, frequency: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` of sorted shingles in the corpus-wide order: by the
+    frequency class of their cell, then by hash."""
+    return shingles[np.argsort(frequency[shingles >> _CELL_SHIFT], kind="stable")[:count]]
+
+
+def frequency_classes(counts: DataFrame) -> np.ndarray:
+    """Logarithmic frequency class of every cell, from ``counts(shingle, docs)``.
+
+    Shingles that fall into one cell are counted together, which can only make
+    a rare one look common. Each task packs one block of the table, so the driver
+    receives ``CELLS`` bytes at most.
+    """
+    cells = counts.groupBy(F.shiftrightunsigned("shingle", int(_CELL_SHIFT)).alias("cell")).agg(
+        F.least(F.lit(255), F.ceil(8 * F.log2(F.sum("docs")))).cast("int").alias("class")
+    )
+
+    def packed(frame: pd.DataFrame) -> pd.DataFrame:
+        block = np.zeros(_BLOCK, np.uint8)
+        block[frame["cell"] % _BLOCK] = frame["class"]
+        return pd.DataFrame({"block": [frame["cell"].iloc[0] // _BLOCK], "classes": [block.tobytes()]})
+
+    table = np.zeros(CELLS, np.uint8)
+    blocks = cells.groupBy(F.expr(f"cell div {_BLOCK}")).applyInPandas(packed, "block long, classes binary")
+    for block, classes in blocks.collect():
+        table[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(classes, np.uint8)
+    return table
 
 
-def _postings(words: int, percent: int, light: int, common: np.ndarray, rank: np.ndarray):
-    """Rows (key, set_id, size): the lists in which a set takes part."""
-    def keys(shingles: np.ndarray) -> np.ndarray:
+def _postings(words: int, percent: int, light: int, frequency: Broadcast):
+    """Rows (key, set_id, size, place): the lists in which a set takes part, and how
+    far down its rarest shingles the entry stands."""
+
+    def entries(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = len(shingles)
         spare = size - least_overlap(size, percent)
-        found = []
+        keys, places = [], []
         if size <= light:
-            first = rarest(shingles, common, rank, spare + 2)
-            pairs = np.array(list(combinations(np.sort(first), 2)), np.uint64).reshape(-1, 2)
-            found.append((pairs[:, 0] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (pairs[:, 1] + np.uint64(1)))
+            first = rarest(shingles, frequency.value, spare + 2)
+            i, j = np.triu_indices(len(first), 1)
+            low, high = np.minimum(first[i], first[j]), np.maximum(first[i], first[j])
+            keys.append((low * _PAIR) ^ (high + np.uint64(1)))
+            places.append(j - 1)
         if size * 100 > light * percent:
-            found.append(rarest(shingles, common, rank, spare + 1))
-        return np.concatenate(found)
+            keys.append(rarest(shingles, frequency.value, spare + shared_entries(size, light)))
+            places.append(np.arange(len(keys[-1])))
+        return np.concatenate(keys), np.concatenate(places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            lists, ids, sizes = [], [], []
+            lists, places, ids, sizes = [], [], [], []
             for text in batch.column(0).to_pylist():
                 shingles = shingle_hashes(text, words)
                 # Sets this small are only similar to equal ones.
@@ -115,50 +151,45 @@ def _postings(words: int, percent: int, light: int, common: np.ndarray, rank: np
                 if len(seen) >= 500_000:
                     seen.clear()
                 seen.add(own)
-                lists.append(keys(shingles))
+                keys, at = entries(shingles)
+                lists.append(keys)
+                places.append(at)
                 ids.append(own)
                 sizes.append(len(shingles))
             if lists:
                 times = [len(x) for x in lists]
                 yield pa.record_batch(
                     [_signed(np.concatenate(lists)), pa.array(np.repeat(np.array(ids, np.int64), times)),
-                     pa.array(np.repeat(np.array(sizes, np.int32), times))],
-                    ["key", "set_id", "size"],
+                     pa.array(np.repeat(np.array(sizes, np.int32), times)),
+                     pa.array(np.concatenate(places).astype(np.int32))],
+                    ["key", "set_id", "size", "place"],
                 )
 
     return run
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by key, those whose list holds more than one set, with the
-    list's first set as its hub. Only one row is carried between batches."""
-    key = hub = held = None
+    """Of rows sorted by key and set, those whose list holds more than one set,
+    each once. Only one row is carried from batch to batch."""
+    held: list[np.ndarray] | None = None
+    passed = False
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys, ids, sizes = (batch.column(i).to_numpy() for i in range(3))
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        hubs = ids[starts][np.cumsum(np.r_[True, keys[1:] != keys[:-1]]) - 1]
-        if key == keys[0]:
-            end = starts[1] if len(starts) > 1 else len(keys)
-            hubs = hubs.copy()
-            hubs[:end] = hub
-        else:
-            held = None
-        differs = ids != hubs
-        # The first row of a list is passed on once another set is seen in it.
-        many = np.logical_or.reduceat(differs, starts)
-        keep = differs.copy()
-        keep[starts[many & (hubs[starts] == ids[starts])]] = True
-        out = [keys[keep], ids[keep], sizes[keep], hubs[keep]]
-        if key == keys[0] and held is not None and many[0]:
-            out = [np.r_[np.array([h], o.dtype), o] for h, o in zip(held, out, strict=True)]
-            held = None
-        last = starts[-1]
-        if key != keys[-1]:
-            held = None if many[-1] else (keys[last], ids[last], sizes[last], ids[last])
-        key, hub = keys[-1], hubs[-1]
-        yield pa.record_batch([pa.array(x) for x in out], ["key", "set_id", "size", "hub"])
+        rows = [batch.column(i).to_numpy() for i in range(4)]
+        if held is not None:
+            rows = [np.r_[h, x] for h, x in zip(held, rows, strict=True)]
+        keys, ids = rows[:2]
+        fresh = np.r_[True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]
+        rows = [x[fresh] for x in rows]
+        same = rows[0][1:] == rows[0][:-1]
+        shared = np.r_[False, same] | np.r_[same, False]
+        proved = bool(shared[-1]) or (passed and len(rows[0]) == 1)
+        if passed:
+            shared[0] = False  # already handed on
+        # The last row waits for its successor, unless its predecessor proves it shared.
+        held, passed = [x[-1:] for x in rows], proved
+        yield pa.record_batch([pa.array(x[shared]) for x in rows], ["key", "set_id", "size", "place"])
 
 
 def _sets(words: int):
@@ -235,33 +266,33 @@ def near_duplicates(
         source.mapInArrow(_profile(words), f"id {kind}, set_id long, size long, shingle long, docs long"), "profile"
     )
     rows = profile.where("shingle is null").select("id", "set_id", "size")
-    total, shingles = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     counts = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    least = max(20, int(total * COMMON_SHARE))
-    listed = counts.where(F.col("docs") >= least).toPandas().sort_values(["docs", "shingle"])
-    common, rank = listed["shingle"].to_numpy(np.int64).view(np.uint64), np.arange(len(listed))
-    order = np.argsort(common)
-    common, rank = common[order], rank[order]
-    # Other sets that an entry of a single list meets, outside the common shingles.
-    met = counts.where(F.col("docs") < least).agg(F.sum(F.col("docs") * F.col("docs"))).first()[0] or 0
-    light = light_boundary(percent, float(met) / max(1, shingles))
+    frequency = docs.sparkSession.sparkContext.broadcast(frequency_classes(counts))
+    # Sets that an entry of a shared single list meets.
+    met = counts.agg(F.avg("docs")).first()[0] or 1
+    light = light_boundary(percent, float(met))
 
     lists = cut_lineage(
         source.select("text")
-        .mapInArrow(_postings(words, percent, light, common, rank), "key long, set_id long, size int")
+        .mapInArrow(_postings(words, percent, light, frequency), "key long, set_id long, size int, place int")
         .repartition("key")
         .sortWithinPartitions("key", "set_id")
-        .mapInArrow(_shared_lists, "key long, set_id long, size int, hub long"),
+        .mapInArrow(_shared_lists, "key long, set_id long, size int, place int"),
         "lists",
     )
-    fetched = lists.select("set_id").distinct().join(
+    # A partner is at most 100 / percent times as large, so its need is known too.
+    able = lists.groupBy("set_id", "size").agg(F.count("*").alias("entries")).where(
+        f"size <= {light} / {percent} * 100 or entries >= 1 + size * {percent} div {100 * SPAN}"
+    )
+    lists = lists.join(able.select("set_id", "entries"), "set_id")
+    fetched = able.select("set_id").join(
         rows.groupBy("set_id").agg(F.min("id").alias("id")), "set_id"
     )
     sets = cut_lineage(
         fetched.join(source, "id").select("set_id", "text").mapInArrow(_sets(words), "set_id long, shingles binary"),
         "sets",
     )
-    labels = _connect(lists, sets, percent)
+    labels = _connect(lists, sets, percent, light)
     joined = rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "id", "size", F.coalesce("label", "set_id").alias("label")
     )
@@ -285,33 +316,61 @@ def light_boundary(percent: int, met: float) -> int:
         size += 1
 
 
-def _connect(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of the similar sets that share a list."""
-    tried = lists.where("set_id <> hub").select(
-        F.col("hub").alias("a"), F.col("set_id").alias("b")
-    ).distinct()
-    links = cut_lineage(similar_pairs(tried, sets, percent), "similar")
-    labels = connected_components(links)
-    # Lists that still hold unconnected sets: compare those that can be similar.
-    labelled = lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", "size", F.coalesce("label", "set_id").alias("label")
-    )
-    open_lists = labelled.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo < hi")
-    rest = cut_lineage(labelled.join(open_lists.select("key"), "key"), "unconnected")
-    x, y = rest.alias("x"), rest.alias("y")
-    pairs = (
-        x.join(y, F.expr(
-            "x.key = y.key and x.label <> y.label and x.set_id < y.set_id"
-            f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
-        ))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = cut_lineage(similar_pairs(pairs, sets, percent), "similar")
-    if more.isEmpty():
-        return labels
-    return connected_components(links.unionByName(more))
+def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> DataFrame:
+    """Components of the similar sets that share enough lists.
+
+    A few rounds link every set to a hub, another one each time. Whatever shares
+    lists and is still unconnected is then compared pair by pair, so that no link
+    is lost.
+    """
+    need = F.expr(f"if(size <= {light}, 1, 1 + size div {SPAN})")
+    rows = lists.withColumn("need", need)
+    links = labels = None
+    for turn in range(HUB_ROUNDS + 1):
+        if labels is None:
+            rest = rows.withColumn("label", F.col("set_id"))
+        else:
+            rest = rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+                "label", F.coalesce("label", "set_id")
+            )
+        # The original of many edited copies shares most of its entries: the best hub.
+        order = F.xxhash64("set_id", F.lit(turn)) if turn else -F.col("entries") / F.col("size")
+        first = F.min(F.struct(order.alias("order"), "set_id", "size", "need", "label"))
+        hubs = rest.groupBy("key").agg(first.alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"))
+        hubs = hubs.where("lo < hi")
+        if turn < HUB_ROUNDS:
+            met = rest.join(hubs, "key").selectExpr(
+                "hub.set_id as a", "set_id as b", "hub.label as x", "label as y", "hub.size as m", "size as n",
+                "least(need, hub.need) as need",
+            )
+        else:
+            left = cut_lineage(rest.join(hubs.select("key"), "key"), "unconnected")
+            # What a similar pair must share, and so how far down it must meet.
+            overlap = f"ceil({percent} * (p.size + q.size) / {100 + percent})"
+            met = left.alias("p").join(left.alias("q"), F.expr(
+                f"p.key = q.key and p.label < q.label and {overlap} <= least(p.size, q.size)"
+                f" and p.place < p.size - {overlap} + least(p.need, q.need)"
+                f" and q.place < q.size - {overlap} + least(p.need, q.need)"
+            )).selectExpr(
+                "p.set_id as a", "q.set_id as b", "p.label as x", "q.label as y", "p.size as m", "q.size as n",
+                "least(p.need, q.need) as need",
+            )
+        pairs = (
+            met.where(f"x <> y and 100 * least(m, n) >= {percent} * greatest(m, n)")
+            .groupBy("a", "b").agg(F.count("*").alias("met"), F.min("need").alias("need"))
+        )
+        if turn < HUB_ROUNDS:
+            # The hub that a set meets most; it need not be the hub of every shared list.
+            pairs = pairs.where("4 * met >= need").groupBy("b").agg(F.max(F.struct("met", "a"))["a"].alias("a"))
+        else:
+            pairs = pairs.where("met >= need")
+        pairs = pairs.select("a", "b")
+        found = cut_lineage(similar_pairs(pairs, sets, percent), "similar")
+        if links is not None and found.isEmpty():
+            continue
+        links = found if links is None else links.unionByName(found)
+        labels = connected_components(links)
+    return labels
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
