@@ -345,12 +345,11 @@ def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> Dat
             )
         else:
             left = cut_lineage(rest.join(hubs.select("key"), "key"), "unconnected")
-            # What a similar pair must share, and so how far down it must meet.
+            # What a similar pair must share, and so above which place it must meet first.
             overlap = f"ceil({percent} * (p.size + q.size) / {100 + percent})"
             met = left.alias("p").join(left.alias("q"), F.expr(
                 f"p.key = q.key and p.label < q.label and {overlap} <= least(p.size, q.size)"
-                f" and p.place < p.size - {overlap} + least(p.need, q.need)"
-                f" and q.place < q.size - {overlap} + least(p.need, q.need)"
+                f" and p.place <= p.size - {overlap} and q.place <= q.size - {overlap}"
             )).selectExpr(
                 "p.set_id as a", "q.set_id as b", "p.label as x", "q.label as y", "p.size as m", "q.size as n",
                 "least(p.need, q.need) as need",
@@ -362,8 +361,6 @@ def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> Dat
         if turn < HUB_ROUNDS:
             # The hub that a set meets most; it need not be the hub of every shared list.
             pairs = pairs.where("4 * met >= need").groupBy("b").agg(F.max(F.struct("met", "a"))["a"].alias("a"))
-        else:
-            pairs = pairs.where("met >= need")
         pairs = pairs.select("a", "b")
         found = cut_lineage(similar_pairs(pairs, sets, percent), "similar")
         if links is not None and found.isEmpty():
