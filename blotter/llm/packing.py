@@ -46,6 +46,10 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
+        if word[-1] in b".," and word[-2:-1].isalpha():
+            # Letters and marks are never joined either.
+            self[word] = found = self[word[:-1]] + self[word[-1:]]
+            return found
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
@@ -53,7 +57,10 @@ class WordIds(dict):
     def encode(self, text: str | None) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").split()))
+        raw = (text or "").encode("utf-8", "replace")
+        if b"<|" not in raw:  # special tokens are told by their case, ordinary ones are not
+            raw = raw.lower()
+        return b"".join(map(self.__getitem__, raw.split()))
 
 
 _ENCODERS: dict[str, WordIds] = {}
