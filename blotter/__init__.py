@@ -7,7 +7,7 @@ The package is organised by role:
 - ``blotter.functions``: ``Column`` builders (date parsing, day parts,
   descent labels, money text, firearm rules, map projection and
   ellipsoidal distance).
-- ``blotter.operators``: reusable table operators (size-checked lookup
+- ``blotter.operators``: reusable table operators (lookup
   joins, strategy-hinted joins, deterministic dedup, ranking, top-k).
 - ``blotter.plans``: the analyses themselves, each a lazy ``DataFrame``.
 - ``blotter.streaming``: the same analyses kept current over arriving files.

@@ -1,7 +1,7 @@
 """Reusable table operators: joins with size checks or caller-chosen
 strategies, deterministic one-row-per-key reductions and ranking."""
 
-from blotter.operators.bounded import collect_bounded, is_bounded, lookup_join
+from blotter.operators.bounded import lookup_join
 from blotter.operators.dedup import latest_per_key, smallest_per_key
 from blotter.operators.joins import JOIN_STRATEGIES, check_strategy, join_with_strategy
 from blotter.operators.ranking import extreme_distinct, top_n_per_group
@@ -9,9 +9,7 @@ from blotter.operators.ranking import extreme_distinct, top_n_per_group
 __all__ = [
     "JOIN_STRATEGIES",
     "check_strategy",
-    "collect_bounded",
     "extreme_distinct",
-    "is_bounded",
     "join_with_strategy",
     "latest_per_key",
     "lookup_join",

@@ -1,84 +1,20 @@
-"""Broadcasting only what is proven small.
-
-A broadcast join ships the whole build side to every executor, so it is only
-safe for a side whose size is known to stay small. Dimension lists here are
-checked at run time with a bounded count (``limit(n + 1).count()`` reads at
-most n + 1 rows of the already-reduced side): under the bound the side is
-broadcast and the large table is never shuffled; over it the join falls back
-to a shuffle join salted so that no single key lands in one task.
-"""
+"""Joining a large table to a list of what its keys stand for."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-# Largest number of dimension rows broadcast to every executor. With the
-# narrow rows used here (a few numbers and short strings) this stays within
-# a few tens of MB.
-MAX_BROADCAST_ROWS = 200_000
-
-# Tasks a single join key of the large side is spread over when the
-# dimension is too large to broadcast.
-SALT_BUCKETS = 16
-
+from pyspark.sql import DataFrame
 
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``fact`` to the list ``dim``, which Spark broadcasts if it is small.
 
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
-    count_of: DataFrame | None = None,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Join a large table to a dimension, broadcasting the dimension when its
-    row count is proven to be at most ``max_rows``; otherwise a salted
-    shuffle join (see :func:`salted_join`).
-
-    ``count_of``, if given, is counted instead of ``dim``: a cheaper table
-    with at least as many rows, such as the keys ``dim`` is computed from.
+    There is no hint and no count: adaptive execution measures the list when it
+    has been computed, and broadcasts it up to
+    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled,
+    and a key that holds a large share of the rows (a busy block, reports without a
+    position) is split over several tasks, for which
+    ``spark.sql.adaptive.skewJoin.enabled`` must be on, as it is by default.
     """
-    counted = dim if count_of is None else count_of
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and is_bounded(counted, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    if how in ("inner", "left", "left_outer") and salt_buckets > 1:
-        return salted_join(fact, dim, on, how, salt_buckets)
     return fact.join(dim, on, how)
-
-
-def salted_join(
-    fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner", buckets: int = SALT_BUCKETS
-) -> DataFrame:
-    """Shuffle join that spreads each key of ``fact`` over ``buckets`` tasks.
-
-    A key holding a large share of the fact rows (a busy block, a large
-    area) would otherwise land in one task. Each fact row gets a salt from a
-    hash of its own values (deterministic, so a retried task sends its rows
-    to the same place), and every dimension row is copied once per salt
-    value, so each fact row still meets all of its key's dimension rows.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    salt = "__salt"
-    salted_fact = fact.withColumn(salt, F.pmod(F.xxhash64(*[fact[c] for c in fact.columns]), F.lit(buckets)))
-    copies = dim.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted_fact.join(copies, [*keys, salt], how).drop(salt)
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """Rows of a small table whose size is checked first; raises over the bound.
-
-    Used to turn a short, fixed list (such as one station per precinct) into
-    literals of a plan.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it cannot be inlined")
-    return rows

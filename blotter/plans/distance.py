@@ -2,15 +2,13 @@
 
 Stations are given in state-plane feet and reprojected once (a couple of
 dozen rows). Reports join their own precinct's station rows through a
-size-checked broadcast, then the distance is a per-row projection (see
+lookup join, then the distance is a per-row projection (see
 :mod:`blotter.functions.geo`); aggregations over it combine map-side. No
 stage shuffles the report table itself.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,11 @@ from blotter.functions.geo import (
     with_geodesic_km,
     with_geodesic_km_many,
 )
-from blotter.operators import collect_bounded, is_bounded, lookup_join
+from blotter.operators import lookup_join
 from blotter.plans.income import one_zip_per_point
 from blotter.plans.reports import located
 from blotter.plans.stations import latest_stations, reprojected
-from blotter.session import work_dir
+from blotter.session import cut_lineage, work_dir
 from blotter.sources import crime_reports, police_stations, rev_geocodes
 
 # Mean Earth radius (IUGG), km, for the spherical shortlist distance.
@@ -35,11 +33,6 @@ MEAN_EARTH_RADIUS_KM = 6371.0088
 # (about 0.5% at worst); with e = 1% the ellipsoidally nearest station lies
 # within (1 + e) / (1 - e) of the spherically nearest one.
 SPHERE_MARGIN = 1.01 / 0.99
-# Most station rows brought to the driver to be written into a plan as
-# constants; a station list is a short, fixed dimension.
-MAX_INLINE_STATIONS = 100_000
-# Most current stations paired with each other (the result is n(n - 1) rows).
-MAX_PAIRED_STATIONS = 10_000
 
 # Relative accuracy of the approximate percentiles is 1 / this.
 PERCENTILE_ACCURACY = 10_000
@@ -110,21 +103,14 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
     up on a limited set of block positions. So the search runs once per
     distinct (lat, lon, area), found by an aggregation that combines map-side
     (a block holding a third of all reports is one row per task before the
-    shuffle), and the per-position answers are joined back to the reports
-    through a size-checked lookup join: broadcast while the position table is
-    proven small, a shuffle join otherwise.
+    shuffle). The per-position answers are written once and joined back to the
+    reports, so the report table is scanned twice in all.
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
-    rows = collect_bounded(
-        stations.select("prec", "station_lat", "station_lon").orderBy("prec"),
-        MAX_INLINE_STATIONS,
-        "the current station list",
-    )
     reports = located(crime_reports(spark, base_dir)).select("dr_no", "area", "lat", "lon")
     points = reports.select("area", "lat", "lon").distinct()
-    answers = nearest_stations(points, rows)
-    # One answer per point: counting the points bounds the answers.
-    joined = lookup_join(reports, answers, ["area", "lat", "lon"], count_of=points)
+    answers = cut_lineage(nearest_stations(points, stations), "nearest")
+    joined = lookup_join(reports, answers, ["area", "lat", "lon"])
     return joined.select(
         "dr_no",
         "area",
@@ -135,10 +121,11 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def nearest_stations(points: DataFrame, rows: list) -> DataFrame:
+def nearest_stations(points: DataFrame, stations: DataFrame) -> DataFrame:
     """(area, lat, lon, nearest_prec, nearest_km, own_km) per row of
-    ``points`` (area, lat, lon), against the stations in ``rows`` (prec,
-    station_lat, station_lon), which enter the plan as constants.
+    ``points`` (area, lat, lon), against ``stations`` (prec, station_lat,
+    station_lon). The stations reach every point as one array, so the plan does
+    not depend on their number; without stations the answers are NULL.
 
     1. Each point gets a cheap spherical distance to every station.
     2. Only stations within ``SPHERE_MARGIN`` of the spherically nearest can
@@ -150,26 +137,14 @@ def nearest_stations(points: DataFrame, rows: list) -> DataFrame:
        equidistant from them) gets the exact distance to every station inside
        the margin instead.
     """
-    if not rows:
-        return points.select(
-            "area",
-            "lat",
-            "lon",
-            F.lit(None).cast("int").alias("nearest_prec"),
-            F.lit(None).cast("double").alias("nearest_km"),
-            F.lit(None).cast("double").alias("own_km"),
-        )
     lat, lon, area = F.col("lat"), F.col("lon"), F.col("area")
-    entries = [
-        F.struct(
-            _spherical_km(lat, lon, r.station_lat, r.station_lon).alias("sphere_km"),
-            F.lit(int(r.prec)).alias("prec"),
-            F.lit(float(r.station_lat)).alias("station_lat"),
-            F.lit(float(r.station_lon)).alias("station_lon"),
-        )
-        for r in rows
-    ]
-    ranked = points.select("area", "lat", "lon", F.array(*entries).alias("stations"))
+    # One row, whatever the number of stations.
+    listed = stations.agg(F.collect_list(F.struct("prec", "station_lat", "station_lon")).alias("listed"))
+    entries = F.transform("listed", lambda s: F.struct(
+        _spherical_km(lat, lon, s["station_lat"], s["station_lon"]).alias("sphere_km"),
+        s["prec"].alias("prec"), s["station_lat"].alias("station_lat"), s["station_lon"].alias("station_lon"),
+    ))
+    ranked = points.join(F.broadcast(listed)).select("area", "lat", "lon", entries.alias("stations"))
     first = F.array_min("stations")
     ranked = ranked.select("area", "lat", "lon", "stations", first.alias("first"))
     bound = F.col("first.sphere_km") * SPHERE_MARGIN
@@ -188,12 +163,12 @@ def nearest_stations(points: DataFrame, rows: list) -> DataFrame:
             ("`lat`", "`lon`", "`own`.`station_lat`", "`own`.`station_lon`", "own_km"),
         ],
     )
-    two_nearest = F.array_min(
-        F.array(
-            F.struct(F.col("first_km").alias("km"), F.col("first.prec").alias("prec")),
-            F.struct(F.col("second_km").alias("km"), F.col("second.prec").alias("prec")),
-        )
+    two = F.array(
+        F.struct(F.col("first_km").alias("km"), F.col("first.prec").alias("prec")),
+        F.struct(F.col("second_km").alias("km"), F.col("second.prec").alias("prec")),
     )
+    # With a single station there is no second one.
+    two_nearest = F.array_min(F.filter(two, lambda c: c["km"].isNotNull()))
     every_inside = F.array_min(
         F.transform(
             F.filter("stations", lambda c: c["sphere_km"] <= F.col("first.sphere_km") * SPHERE_MARGIN),
@@ -214,13 +189,13 @@ def nearest_stations(points: DataFrame, rows: list) -> DataFrame:
     )
 
 
-def _spherical_km(lat: Column, lon: Column, lat2: float, lon2: float) -> Column:
+def _spherical_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle (haversine) distance in km on a sphere of the mean
-    Earth radius, to a fixed point."""
-    p1, p2 = F.radians(lat), F.lit(math.radians(lat2))
+    Earth radius."""
+    p1, p2 = F.radians(lat), F.radians(lat2)
     dphi = p2 - p1
-    dlam = F.lit(math.radians(lon2)) - F.radians(lon)
-    h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * math.cos(math.radians(lat2)) * F.pow(F.sin(dlam / 2), 2)
+    dlam = F.radians(lon2) - F.radians(lon)
+    h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
     return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * MEAN_EARTH_RADIUS_KM)
 
 
@@ -228,14 +203,12 @@ def station_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between every ordered pair of distinct current stations.
 
     The result is all n(n - 1) pairs by definition, so its size is set by
-    the station list alone, which is checked to be small before pairing.
+    the station list alone.
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
-    if not is_bounded(stations, MAX_PAIRED_STATIONS):
-        raise ValueError(f"more than {MAX_PAIRED_STATIONS} current stations; pairing them is not supported")
     a = stations.select(F.col("prec").alias("prec_a"), F.col("station_lat").alias("lat_a"), F.col("station_lon").alias("lon_a"))
     b = stations.select(F.col("prec").alias("prec_b"), F.col("station_lat").alias("lat_b"), F.col("station_lon").alias("lon_b"))
-    pairs = a.join(F.broadcast(b), F.col("prec_a") != F.col("prec_b"))
+    pairs = a.join(b, F.col("prec_a") != F.col("prec_b"))
     out = with_geodesic_km(pairs, "lat_a", "lon_a", "lat_b", "lon_b", out="distance_km")
     return out.select("prec_a", "prec_b", "distance_km")
 

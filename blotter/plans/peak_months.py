@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.operators import top_n_per_group
 from blotter.plans.reports import monthly_counts
 from blotter.schemas import CRIME_SCHEMA
-from blotter.sources import crime_extracts, crime_reports, read_by_format, sql_over_views
+from blotter.sources import crime_extracts, crime_reports, read_by_format
 
 
 def rank_peak_months(reports: DataFrame, n: int = 3, by: Sequence[str] = ()) -> DataFrame:
@@ -47,36 +47,16 @@ def peak_months_from_files(spark: SparkSession, paths: Sequence[str], fmt: str,
     return rank_peak_months(reports, n=n)
 
 
-# Counts made per extract, merged by a distinct union and ranked with gaps.
-# A month whose count is equal in both extracts appears once; counts are never
-# added across extracts.
-PEAK_MONTHS_SQL_RANK = """
-SELECT year, month, crime_total, ranking
-FROM (
-    SELECT year, month, crime_total,
-           RANK() OVER (PARTITION BY year ORDER BY crime_total DESC) AS ranking
-    FROM (
-        SELECT year(`occurred`) AS year, month(`occurred`) AS month, COUNT(*) AS crime_total
-        FROM (SELECT try_to_timestamp(date_occ, 'MM/dd/yyyy hh:mm:ss a') AS `occurred`
-              FROM crimes_2010_2019) first_extract
-        GROUP BY year, month
-        UNION
-        SELECT year(`occurred`) AS year, month(`occurred`) AS month, COUNT(*) AS crime_total
-        FROM (SELECT try_to_timestamp(date_occ, 'MM/dd/yyyy hh:mm:ss a') AS `occurred`
-              FROM crimes_2020_present) second_extract
-        GROUP BY year, month
-    ) merged
-) ranked
-WHERE ranking <= 3
-"""
+def peak_months_sql_rank(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Peak months from counts that are never added across extracts.
 
-
-def peak_months_sql_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Peak months the SQL way: per-extract counts, distinct union, gapped rank."""
-    extracts = crime_extracts(spark, base_dir)
-    views = {"crimes_2010_2019": extracts[1], "crimes_2020_present": extracts[2]}
-    out = sql_over_views(spark, PEAK_MONTHS_SQL_RANK, views)
-    return out.select("year", "month", "crime_total", F.col("ranking").cast("int"))
+    Each extract is counted on its own, and a month whose count is equal in both
+    appears once. Ranks have gaps after ties.
+    """
+    counts = [monthly_counts(extract) for extract in crime_extracts(spark, base_dir).values()]
+    merged = counts[0].union(counts[1]).distinct()
+    ranked = top_n_per_group(merged, ["year"], F.col("incident_count").desc(), n=n, method="rank")
+    return ranked.select("year", "month", F.col("incident_count").alias("crime_total"), F.col("ranking").cast("int"))
 
 
 # ---------------------------------------------------------------------------

@@ -56,18 +56,26 @@ def report_stream(
     return reader.format(fmt).load(source_dir)
 
 
+def _snapshot_dir(root: str, batch: int, attempt: str) -> str:
+    return f"{root}/batch={batch}/attempt={attempt}"
+
+
 def _write_snapshot(result_dir: str, finish=None):
     """foreachBatch writer: the complete result of batch ``id`` goes to a new
     folder ``<result_dir>/batch=<id>/attempt=<unique>``.
 
     A batch replayed after a restart writes the same rows to a folder of its
-    own; nothing already written is replaced or removed.
+    own; nothing already written is replaced or removed. Once a folder is
+    complete, a row in ``<result_dir>/complete`` says so.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
         attempt = "a" + uuid.uuid4().hex
-        out.write.mode("errorifexists").parquet(f"{result_dir.rstrip('/')}/batch={batch_id}/attempt={attempt}")
+        root = result_dir.rstrip("/")
+        out.write.mode("errorifexists").parquet(_snapshot_dir(root, batch_id, attempt))
+        done = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+        done.coalesce(1).write.mode("append").parquet(f"{root}/complete")
 
     return write
 
@@ -91,16 +99,14 @@ def _run(
 
 
 def latest_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest batch's result written by a streaming job.
+    """The newest complete result written by a streaming job.
 
-    Batch and attempt folders are found by Spark's partition discovery. Every
-    committed attempt of a batch holds the same rows (an attempt that failed
-    before its commit left no data files), so the first one is taken.
+    Only the list of complete folders (one short row for each batch) and the one
+    folder are read. What a stopped attempt left behind is never looked at.
     """
-    snapshots = spark.read.parquet(result_dir)
-    newest = snapshots.where(F.col("batch") == snapshots.agg(F.max("batch")).first()[0])
-    first_attempt = newest.agg(F.min("attempt")).first()[0]
-    return newest.where(F.col("attempt") == first_attempt).drop("batch", "attempt")
+    root = result_dir.rstrip("/")
+    newest = spark.read.parquet(f"{root}/complete").orderBy(F.desc("batch"), "attempt").first()
+    return spark.read.parquet(_snapshot_dir(root, newest["batch"], newest["attempt"]))
 
 
 def street_day_parts_stream(reports: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -125,7 +131,7 @@ def division_distance_stream(
     """Firearm reports per division and their mean distance to the own
     precinct's station, over every row that has arrived.
 
-    The station list is a static, size-checked side of a stream-static join,
+    The station list is a static side of a stream-static join,
     so arriving reports are never shuffled before the aggregation.
     """
     side = station_positions(stations).select(F.col("prec").alias("area"), "division", "station_lat", "station_lon")

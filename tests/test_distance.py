@@ -143,6 +143,15 @@ def test_distinct_estimate(spark, small):
 def test_enriched_table(spark, odd, scratch):
     out = distance.crime_reports_enriched(spark, odd, dest=f"{scratch}/enriched")
     assert out.count() == crime_reports(spark, odd).count()
-    assert out.where("station_km IS NOT NULL AND zip IS NULL").count() >= 0
     bad = out.where("(station_km IS NOT NULL) AND NOT (day_part IN ('Morning', 'Afternoon', 'Evening', 'Night'))")
     assert bad.count() == 0
+
+
+def test_nearest_of_none_one_and_two_stations(spark):
+    points = spark.createDataFrame([(1, 34.0, -118.0), (2, 34.5, -118.5)], "area int, lat double, lon double")
+    stations = [(1, 34.01, -118.0), (2, 34.5, -118.4)]
+    for known, want in ((0, [None, None]), (1, [1, 1]), (2, [1, 2])):
+        listed = spark.createDataFrame(stations[:known], "prec int, station_lat double, station_lon double")
+        rows = distance.nearest_stations(points, listed).orderBy("area").collect()
+        assert [r.nearest_prec for r in rows] == want
+        assert [r.nearest_km is None for r in rows] == [p is None for p in want]

@@ -4,7 +4,6 @@ rows and repeated dimension keys."""
 import pytest
 
 from blotter.operators import extreme_distinct, latest_per_key, lookup_join, top_n_per_group
-from blotter.operators.bounded import salted_join
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
@@ -24,32 +23,44 @@ def dim(spark):
     return spark.createDataFrame(rows, "k int, label string")
 
 
+@pytest.fixture()
+def settings(spark):
+    saved = {}
+
+    def put(values):
+        for key, value in values.items():
+            saved.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield put
+    for key, value in saved.items():
+        spark.conf.set(key, value)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_join_paths_agree(fact, dim, how):
-    plain = fact.join(dim, "k", how)
-    cols = plain.columns
-    broadcast = lookup_join(fact, dim, "k", how)
-    salted = lookup_join(fact, dim, "k", how, max_rows=0)
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert rows_of_spark(broadcast, cols) == rows_of_spark(plain, cols)
-    assert rows_of_spark(salted, cols) == rows_of_spark(plain, cols)
-
-
-def test_salt_spreads_a_hot_key(spark, fact, dim):
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
-    saved = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        salted = salted_join(fact, dim, "k", "inner", buckets=8)
-        assert "SortMergeJoin" in salted._jdf.queryExecution().executedPlan().toString()
-        per_task = salted.where(F.col("k") == 1).groupBy(F.spark_partition_id()).count().collect()
-        assert len(per_task) > 1
-        plain = fact.join(dim, "k")
-        assert rows_of_spark(salted, plain.columns) == rows_of_spark(plain, plain.columns)
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
+def test_lookup_join_is_the_same_broadcast_or_shuffled(settings, fact, dim, how):
+    columns = lookup_join(fact, dim, "k", how).columns
+    broadcast = rows_of_spark(lookup_join(fact, dim, "k", how), columns)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of_spark(lookup_join(fact, dim, "k", how), columns) == broadcast
+    assert sum(broadcast.values()) == (309 + 2 * 8 + 8) + (8 + 8 + 2) * (how == "left")
+
+
+def test_a_hot_block_is_split_over_tasks(spark, settings):
+    """Rows of one busy block hold nothing that tells them apart."""
+    settings({
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    })
+    busy = spark.range(0, 200_000, 1, 16).selectExpr(
+        "if(id % 10 < 9, 1, cast(id % 500 as int)) as area", "34.05D as lat", "-118.25D as lon"
+    )
+    areas = spark.range(500).selectExpr("cast(id as int) as area", "concat('area ', id) as name")
+    joined = lookup_join(busy, areas, "area").withColumn("task", F.spark_partition_id())
+    assert joined.where("area = 1").select("task").distinct().count() > 1
+    assert joined.count() == 200_000
 
 
 def test_latest_per_key(spark):

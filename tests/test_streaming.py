@@ -90,3 +90,11 @@ def test_ingest_survives_a_stop_mid_stream(spark, odd, scratch):
     got = spark.read.parquet(dest)
     want = crime_reports(spark, odd)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_only_complete_results_are_read(spark, scratch):
+    for batch, attempt, value in ((8, "old", 1), (9, "whole", 2), (9, "a-part", 3), (10, "part", 4)):
+        spark.createDataFrame([(value,)], "n int").write.parquet(f"{scratch}/batch={batch}/attempt={attempt}")
+    done = spark.createDataFrame([(8, "old"), (9, "whole")], "batch long, attempt string")
+    done.write.parquet(f"{scratch}/complete")
+    assert [r.n for r in latest_result(spark, scratch).collect()] == [2]
