@@ -25,7 +25,7 @@ FIT_ROWS = 4_000
 LEAST_COUNT = 3
 LONGEST_GRAM = 4
 #: Scored words that a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -51,7 +51,7 @@ class LanguageModel:
             return known
         for size in range(LONGEST_GRAM, 0, -1):
             if found := [self.grams[g] for g in grams_of(word, size) if g in self.grams]:
-                return np.mean(found, axis=0)
+                return sum(found) / len(found)
         return np.zeros(len(self.languages))
 
 
@@ -60,22 +60,23 @@ class _Remembered(dict):
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__()
-        self.model, self.rows = model, []
+        self.model = model
+        self.rows = np.zeros((1_024, len(model.languages)), np.float32)
 
     def __missing__(self, raw: str) -> int:
         parts = _LETTERS.findall(raw)
-        none = np.zeros(len(self.model.languages))
-        self.rows.append(sum((self.model.word_scores(p) for p in parts), none))
-        self[raw] = at = len(self.rows) - 1
+        self[raw] = at = len(self)
+        if at == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        self.rows[at] = sum(map(self.model.word_scores, parts)) if parts else 0
         return at
 
     def total(self, text: str) -> np.ndarray:
         if len(self) > REMEMBERED:
             self.clear()
-            self.rows.clear()
         times = Counter(map(self.__getitem__, text.lower().split()))
-        found = np.array([self.rows[i] for i in times]).reshape(-1, len(self.model.languages))
-        return np.fromiter(times.values(), float, len(times)) @ found
+        at = np.fromiter(times, np.int64, len(times))
+        return np.fromiter(times.values(), float, len(times)) @ self.rows[at]
 
 
 def _log_frequencies(counts: dict[str, Counter], languages: tuple[str, ...]) -> dict[str, np.ndarray]:

@@ -25,13 +25,16 @@ SEQUENCE_TOKENS = 2_048
 #: Id put after every document.
 END_ID = 0
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Ranges in which the pieces of one length are numbered side by side.
 NUMBERED_APART = 64
 
 VOCABULARY = "word_bpe_49k.json"
 
 
+_CLOSING = ".,;:!?#$%&*"
+
+
 class WordIds(dict):
     """Little-endian 32-bit ids of every word asked for.
 
@@ -46,11 +49,13 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and word[-2:-1].isalpha():
-            # Letters and marks are never joined either.
-            self[word] = found = self[word[:-1]] + self[word[-1:]]
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(_CLOSING)
+        if letters != text and letters[-1:].isalpha():
+            # Letters and the marks after them are never joined either.
+            self[word] = found = self[letters.encode()] + self[text[len(letters) :].encode()]
             return found
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
