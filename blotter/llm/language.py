@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import portions
+
 UNKNOWN = "und"
 #: Most labelled documents that a fit reads.
 FIT_ROWS = 4_000
@@ -139,7 +141,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _Remembered(shared.value)
         languages = memory.model.languages
-        for batch in batches:
+        for batch in portions(batches):
             names, scores = [], []
             for text in batch.column(at).to_pylist():
                 if not languages or text is None or not _LETTERS.search(text):

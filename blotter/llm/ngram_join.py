@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import portions
 from blotter.llm.components import connected_components
 from blotter.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from blotter.session import cut_lineage
@@ -139,7 +140,7 @@ def _postings(words: int, percent: int, light: int, frequency: Broadcast):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches):
             lists, places, ids, sizes = [], [], [], []
             for text in batch.column(0).to_pylist():
                 shingles = shingle_hashes(text, words)
@@ -194,7 +195,7 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_hashes(t, words).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "shingles"])
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import portions
 from blotter.session import cut_lineage
 
 SEQUENCE_TOKENS = 2_048
@@ -83,7 +84,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
         encoder = _ENCODERS.setdefault(vocabulary, None) or WordIds(vocabulary)
         _ENCODERS[vocabulary] = encoder
         end, step = np.array([END_ID], "<u4").tobytes(), 4 * capacity
-        for batch in batches:
+        for batch in portions(batches):
             row, piece, length, crc = [], [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ids = encoder.encode(text) + end
@@ -99,6 +100,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
                  pa.array(pieces * capacity), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+        encoder.clear()  # the worker stays, also for other work
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
