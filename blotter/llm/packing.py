@@ -10,6 +10,7 @@ best fit. Spark then numbers the pieces of each length and joins them to the pla
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -34,6 +35,9 @@ VOCABULARY = "word_bpe_49k.json"
 
 
 _CLOSING = ".,;:!?#$%&*"
+#: Lower-case Latin letters, which the tokenizer neither rewrites nor splits.
+_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_only_letters = re.compile(f"[{_LETTERS}]+").fullmatch
 
 
 class WordIds(dict):
@@ -45,9 +49,13 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the vocabulary spells the UTF-8 bytes of each letter.
+        self.spelling = str.maketrans({c: spelled(c)[0][0] for c in _LETTERS})
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
@@ -56,7 +64,10 @@ class WordIds(dict):
             # Letters and the marks after them are never joined either.
             self[word] = found = self[letters.encode()] + self[text[len(letters) :].encode()]
             return found
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if _only_letters(text):
+            ids = [token.id for token in self.merges.tokenize(text.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         self[word] = found = np.array(ids, "<u4").tobytes()
         return found
 
