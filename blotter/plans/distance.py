@@ -3,12 +3,14 @@
 Stations are given in state-plane feet and reprojected once (a couple of
 dozen rows). Reports join their own precinct's station rows through a
 lookup join, then the distance is a per-row projection (see
-:mod:`blotter.functions.geo`); aggregations over it combine map-side. No
-stage shuffles the report table itself.
+:mod:`blotter.functions.geo`); aggregations over it combine map-side. Only
+writing the enriched table shuffles the reports, to gather them by year.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from blotter.operators import lookup_join
 from blotter.plans.income import one_zip_per_point
 from blotter.plans.reports import located
 from blotter.plans.stations import latest_stations, reprojected
+from blotter.schemas import CRIME_SCHEMA, STATION_SCHEMA
 from blotter.session import cut_lineage, work_dir
-from blotter.sources import crime_reports, police_stations, rev_geocodes
+from blotter.sources import crime_reports, police_stations, read_by_format, read_csv, rev_geocodes
 
 # Mean Earth radius (IUGG), km, for the spherical shortlist distance.
 MEAN_EARTH_RADIUS_KM = 6371.0088
@@ -57,8 +60,11 @@ def firearm_distances(spark: SparkSession, base_dir: str, keep: tuple[str, ...]
     reports = crime_reports(spark, base_dir)
     if "year" in keep:
         reports = reports.withColumn("year", occurrence_year("date_occ"))
-    reports = reports.where(firearm_by_pattern("weapon_used_cd"))
-    return distances_to_own_station(reports, police_stations(spark, base_dir), keep=keep)
+    return firearm_distances_of(reports, police_stations(spark, base_dir), keep=keep)
+
+
+def firearm_distances_of(reports: DataFrame, stations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return distances_to_own_station(reports.where(firearm_by_pattern("weapon_used_cd")), stations, keep=keep)
 
 
 def incident_station_distance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,15 +73,27 @@ def incident_station_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("dr_no", "area", "fid", "lat", "lon", "station_lat", "station_lon", "distance_km")
 
 
-def division_firearm_distance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per division: firearm reports and their mean distance to the own
-    precinct's station, most reports first (ties by division)."""
-    per_division = firearm_distances(spark, base_dir).groupBy("division").agg(
+def mean_distance_per_division(distances: DataFrame) -> DataFrame:
+    """Per division: reports and their mean distance, most reports first (ties
+    by division)."""
+    per_division = distances.groupBy("division").agg(
         F.count(F.lit(1)).alias("incident_count"), F.avg("distance_km").alias("avg_distance_km")
     )
     return per_division.orderBy(F.col("incident_count").desc(), F.col("division").asc())
 
 
+def division_firearm_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division: firearm reports and their mean distance to the own
+    precinct's station."""
+    return mean_distance_per_division(firearm_distances(spark, base_dir))
+
+
+def division_distance_from_csv(spark: SparkSession, report_paths: Sequence[str], station_path: str) -> DataFrame:
+    """:func:`division_firearm_distance` with reports and stations from CSV files."""
+    reports = read_by_format(spark, report_paths, "csv", CRIME_SCHEMA)
+    return mean_distance_per_division(firearm_distances_of(reports, read_csv(spark, station_path, STATION_SCHEMA)))
+
+
 def division_distance_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """As :func:`division_firearm_distance`, per occurrence year too."""
     return firearm_distances(spark, base_dir, keep=("year",)).groupBy("division", "year").agg(
@@ -249,9 +267,9 @@ def crime_reports_enriched(spark: SparkSession, base_dir: str, dest: str | None
     )
     path = dest or work_dir(spark, "reports-enriched")
     # Partitioned by occurrence year, so later jobs over some years read only
-    # those folders. The writer sorts each task's rows by year locally; no
-    # shuffle is added.
-    table.write.mode("errorifexists").partitionBy("occ_year").parquet(path)
+    # those folders. Rows are gathered by year first, and Spark splits a large year
+    # over several tasks, so the number of files follows the amount of data.
+    table.hint("rebalance", "occ_year").write.mode("errorifexists").partitionBy("occ_year").parquet(path)
     return spark.read.parquet(path).select(
         F.col("extract").cast("int"),
         "dr_no",

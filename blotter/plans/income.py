@@ -10,8 +10,8 @@ than either list:
 - counting jobs aggregate reports per coordinate pair before that join, so a
   block holding a third of all reports arrives at the join as a handful of
   partially aggregated rows rather than a skewed partition;
-- a list is broadcast only after its row count is checked (see
-  :mod:`blotter.operators.bounded`); past the bound the join shuffles.
+- Spark broadcasts a list when it measures it as small (see
+  :mod:`blotter.operators.bounded`), and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from blotter.functions import descent_label, integer_key, money_to_int, occurren
 from blotter.functions.dates import text_year, text_year_int
 from blotter.plans.reports import located
 from blotter.operators import check_strategy, extreme_distinct, lookup_join, smallest_per_key
+from blotter.schemas import GEOCODE_SCHEMA, INCOME_SCHEMA
 from blotter.session import cut_lineage
-from blotter.sources import crime_reports, rev_geocodes, zip_incomes
+from blotter.sources import crime_reports, read_csv, rev_geocodes, zip_incomes
 
 # Year and number of extreme incomes of the income-extremes analyses.
 DEFAULT_YEAR = 2015
@@ -168,10 +169,14 @@ def descent_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("victim_count"))
 
 
+def priced_victim_counts(reports: DataFrame, points: DataFrame, year: int) -> DataFrame:
+    """Victims of ``year`` per (vict_descent, zip, income) of the priced ``points``."""
+    return victim_counts_with_income(victims_of_year(reports, year), points, by=[])
+
+
 def _priced_victim_counts(spark: SparkSession, base_dir: str, year: int) -> DataFrame:
     points = point_incomes(rev_geocodes(spark, base_dir), zip_incomes(spark, base_dir))
-    reports = victims_of_year(crime_reports(spark, base_dir), year)
-    return victim_counts_with_income(reports, points, by=[])
+    return priced_victim_counts(crime_reports(spark, base_dir), points, year)
 
 
 def victim_income_top3(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, k: int = DEFAULT_K) -> DataFrame:
@@ -197,15 +202,36 @@ def income_extremes_descent(spark: SparkSession, base_dir: str, year: int = DEFA
     return counts_in_extremes(cut_lineage(_priced_victim_counts(spark, base_dir, year), "victim-counts"), k)
 
 
+def income_extremes_from_csv(
+    spark: SparkSession,
+    base_dir: str,
+    geocode_path: str,
+    income_path: str,
+    year: int = DEFAULT_YEAR,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """:func:`income_extremes_descent` with the geocode and income lists from CSV
+    files and the reports from the tables in ``base_dir``."""
+    geocodes = read_csv(spark, geocode_path, GEOCODE_SCHEMA)
+    points = point_incomes(geocodes, read_csv(spark, income_path, INCOME_SCHEMA))
+    counts = priced_victim_counts(crime_reports(spark, base_dir), points, year)
+    return counts_in_extremes(cut_lineage(counts, "victim-counts"), k)
+
+
 def victims_in_extreme_income_zips(
     spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, k: int = DEFAULT_K
 ) -> DataFrame:
-    """The victim rows behind :func:`income_extremes_descent`, one per side."""
+    """The victim rows behind :func:`income_extremes_descent`, one per side.
+
+    The extreme incomes come from counts per position. The victim rows are then
+    joined once, to the positions that have one of these incomes.
+    """
     points = point_incomes(rev_geocodes(spark, base_dir), zip_incomes(spark, base_dir))
-    reports = victims_of_year(crime_reports(spark, base_dir), year).select("dr_no", "vict_descent", "lat", "lon")
-    joined = lookup_join(reports, points, ["lat", "lon"])
-    extremes = income_extremes(joined, k).drop("income_rank")
-    matched = joined.join(F.broadcast(extremes), "income")
+    reports = crime_reports(spark, base_dir)
+    incomes = priced_victim_counts(reports, points, year).select("income").distinct()
+    extremes = income_extremes(cut_lineage(incomes, "victim-incomes"), k).drop("income_rank")
+    rows = victims_of_year(reports, year).select("dr_no", "vict_descent", "lat", "lon")
+    matched = lookup_join(rows, points.join(F.broadcast(extremes), "income"), ["lat", "lon"])
     return matched.select("side", "dr_no", "vict_descent", "zip", "income")
 
 

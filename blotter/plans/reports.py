@@ -18,8 +18,9 @@ from blotter.functions import (
     occurrence_time,
     occurrence_year,
 )
+from blotter.operators import lookup_join
 from blotter.schemas import CRIME_COLUMNS
-from blotter.session import work_dir
+from blotter.session import cut_lineage, work_dir
 from blotter.sources import crime_reports, police_stations
 
 # ---------------------------------------------------------------------------
@@ -68,21 +69,18 @@ def located(reports: DataFrame) -> DataFrame:
 def duplicate_numbers(reports_with_extract: DataFrame) -> DataFrame:
     """Report numbers filed more than once, with copy, version and extract counts.
 
-    Two aggregations: the first collapses identical rows (map-side, so heavy
-    repeats shrink before any shuffle) and remembers their extracts as a bit
-    mask; the second counts versions per number over the already-distinct
-    rows.
+    Almost all numbers are unique, so the repeated ones are found from the number
+    alone and written once. Only their rows are then compared in full. Rows without
+    a number are left out.
     """
-    versions = reports_with_extract.groupBy(*CRIME_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
+    numbers = reports_with_extract.where(F.col("dr_no").isNotNull()).groupBy("dr_no").agg(
+        F.count(F.lit(1)).alias("row_count"),
         F.bit_or(F.pow(F.lit(2), F.col("extract") - 1).cast("long")).alias("extracts"),
     )
-    per_number = versions.groupBy("dr_no").agg(
-        F.sum("copies").alias("row_count"),
-        F.count(F.lit(1)).alias("version_count"),
-        F.bit_or("extracts").alias("extracts"),
-    )
-    return per_number.where(F.col("row_count") > 1).select(
+    repeated = cut_lineage(numbers.where(F.col("row_count") > 1), "repeated-numbers")
+    rows = lookup_join(reports_with_extract.select(*CRIME_COLUMNS), repeated, "dr_no", how="left_semi")
+    versions = rows.distinct().groupBy("dr_no").agg(F.count(F.lit(1)).alias("version_count"))
+    return versions.join(repeated, "dr_no").select(
         "dr_no",
         "row_count",
         "version_count",
@@ -120,24 +118,25 @@ def occurrence_dates_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_occurrence(crime_reports(spark, base_dir))
 
 
-def invalid_occurrence_dates(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Quarantine report rows whose occurrence day is missing or invalid.
+def split_by_date(reports_with_extract: DataFrame, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(valid, quarantined) report rows by whether their occurrence day parses.
 
-    The invalid rows (extract, dr_no, date_occ, reason) are written as a
-    Parquet table to ``quarantine_dir`` (a fresh folder under the checkpoint
-    root if not given) and returned read back from it. The valid rows are
-    available unchanged from :func:`valid_occurrence_rows`.
+    The invalid rows are written to ``quarantine_dir`` as Parquet (extract, dr_no,
+    date_occ, reason) and read back. The valid rows are handed on as they came, for
+    later jobs to read straight from the input.
     """
-    flagged = flag_invalid_dates(crime_reports(spark, base_dir, with_extract=True))
+    flagged = flag_invalid_dates(reports_with_extract)
     invalid = flagged.where(F.col("reason").isNotNull()).select("extract", "dr_no", "date_occ", "reason")
-    dest = quarantine_dir or work_dir(spark, "quarantine")
-    invalid.write.mode("errorifexists").parquet(dest)
-    return spark.read.parquet(dest)
+    invalid.write.mode("errorifexists").parquet(quarantine_dir)
+    valid = flagged.where(F.col("reason").isNull()).drop("reason")
+    return valid, reports_with_extract.sparkSession.read.parquet(quarantine_dir)
 
 
-def valid_occurrence_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report rows whose occurrence day parses, all 28 columns unchanged."""
-    return crime_reports(spark, base_dir).where(occurrence_time("date_occ").isNotNull())
+def invalid_occurrence_dates(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """The rows that :func:`split_by_date` quarantines in ``quarantine_dir`` (a
+    fresh folder under the checkpoint root if not given)."""
+    reports = crime_reports(spark, base_dir, with_extract=True)
+    return split_by_date(reports, quarantine_dir or work_dir(spark, "quarantine"))[1]
 
 
 def report_day_parts(spark: SparkSession, base_dir: str) -> DataFrame:

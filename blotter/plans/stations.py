@@ -1,8 +1,8 @@
 """Firearm reports and their precinct's police station.
 
 The station list is a short, fixed list (one building per precinct, a couple
-of dozen rows); joins to it broadcast it after a row-count check, so the
-report table streams past without a shuffle. Two firearm rules exist: the
+of dozen rows); Spark measures and broadcasts it, so the report table streams
+past without a shuffle. Two firearm rules exist: the
 station-join jobs count a weapon code whose text starts with 1, the distance
 jobs one that contains a 1 followed by two digits.
 """
@@ -75,31 +75,49 @@ def firearm_station_preview(spark: SparkSession, base_dir: str, n: int = 10) ->
     return rows.orderBy(*order).limit(n)
 
 
-def firearm_station_lookup_from_csv(
-    spark: SparkSession, report_paths: Sequence[str], station_path: str
-) -> DataFrame:
-    """The station lookup over CSV files read as untyped fields by position.
-
-    All report files are read as one input. A report is a firearm report when
-    its weapon field is non-empty and starts with 1. The station file (one
-    file, or a folder holding one) is read in line order and, per precinct,
-    only its last line counts.
-    """
-    reports = read_csv_fields(spark, report_paths, REPORT_FIELDS)
-    reports = reports.where(F.col("weapon").startswith("1")).select(
+def firearm_fields(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(area, weapon_code, lat, lon) of the firearm reports in CSV files, read as
+    one input of untyped fields. A report is one when its weapon field is
+    non-empty and starts with 1."""
+    reports = read_csv_fields(spark, paths, REPORT_FIELDS)
+    return reports.where(F.col("weapon").startswith("1")).select(
         F.col("area").try_cast("int").alias("area"),
+        F.col("weapon").try_cast("int").alias("weapon_code"),
         F.col("lat").try_cast("double").alias("lat"),
         F.col("lon").try_cast("double").alias("lon"),
     )
-    lines = read_csv_fields(spark, station_path, STATION_FIELDS).select(
+
+
+def station_fields(spark: SparkSession, path: str) -> DataFrame:
+    """(prec, division, x, y) per line of a station CSV file."""
+    return read_csv_fields(spark, path, STATION_FIELDS).select(
         F.col("prec").try_cast("int").alias("prec"),
         "division",
         F.col("x").try_cast("double").alias("x"),
         F.col("y").try_cast("double").alias("y"),
-        # Increases with the position in the file: the line order.
-        F.monotonically_increasing_id().alias("line"),
     )
-    return attach_station(reports, latest_per_key(lines, ["prec"], "line"))
+
+
+def firearm_station_lookup_from_csv(
+    spark: SparkSession, report_paths: Sequence[str], station_path: str
+) -> DataFrame:
+    """The station lookup over CSV files read as untyped fields by position.
+
+    The station file (one file, or a folder holding one) is read in line order
+    and, per precinct, only its last line counts.
+    """
+    # The id increases with the position in the file: the line order.
+    lines = station_fields(spark, station_path).withColumn("line", F.monotonically_increasing_id())
+    return attach_station(firearm_fields(spark, report_paths), latest_per_key(lines, ["prec"], "line"))
+
+
+def firearm_station_pairs_from_csv(
+    spark: SparkSession, report_paths: Sequence[str], station_path: str
+) -> DataFrame:
+    """:func:`firearm_station_pairs` over CSV files read as untyped fields."""
+    return attach_station(
+        firearm_fields(spark, report_paths), station_fields(spark, station_path), extra=("weapon_code",)
+    )
 
 
 def firearm_share_per_area(spark: SparkSession, base_dir: str) -> DataFrame:

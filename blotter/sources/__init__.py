@@ -3,6 +3,7 @@
 from blotter.sources.files import (
     SUPPORTED_FORMATS,
     csv_to_parquet,
+    load_checked_csv,
     read_by_format,
     read_csv,
     read_csv_fields,
@@ -13,6 +14,7 @@ from blotter.sources.tables import (
     crime_reports,
     police_stations,
     read_table,
+    report_revisions,
     rev_geocodes,
     zip_incomes,
 )
@@ -23,11 +25,13 @@ __all__ = [
     "crime_extracts",
     "crime_reports",
     "csv_to_parquet",
+    "load_checked_csv",
     "police_stations",
     "read_by_format",
     "read_csv",
     "read_csv_fields",
     "read_table",
+    "report_revisions",
     "rev_geocodes",
     "sql_over_views",
     "write_csv",

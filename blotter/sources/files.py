@@ -7,7 +7,9 @@ later columns never shift. Surrounding spaces are kept on both sides.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,14 +95,67 @@ def csv_to_parquet(
 
     ``sources`` maps an extract number to a CSV path; each is written to
     ``<dest_dir>/<name>.parquet`` (``name`` from ``names`` or ``extract_<n>``).
-    A destination that already exists is an error: nothing is overwritten or
-    appended. Returns the written datasets read back, with an ``extract``
-    column.
+    If any destination exists, nothing is written at all. Returns the written
+    datasets read back, with an ``extract`` column.
     """
+    dests = {no: f"{dest_dir.rstrip('/')}/{(names or {}).get(no, f'extract_{no}')}.parquet" for no in sources}
+    require_absent(spark, dests.values())
     written = []
     for no, src in sources.items():
-        name = (names or {}).get(no, f"extract_{no}")
-        dest = f"{dest_dir.rstrip('/')}/{name}.parquet"
-        read_csv(spark, src, schema).write.mode("errorifexists").parquet(dest)
-        written.append(spark.read.parquet(dest).withColumn("extract", F.lit(no)))
+        read_csv(spark, src, schema).write.mode("errorifexists").parquet(dests[no])
+        written.append(spark.read.parquet(dests[no]).withColumn("extract", F.lit(no)))
     return union_by_position(written)
+
+
+def require_absent(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail if any of ``paths`` exists, before a job writes the first of them."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for path in paths:
+        place = hadoop.Path(path)
+        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+            raise FileExistsError(f"{path} already exists")
+
+
+def checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV lines typed by ``schema``, with a last column ``reason``.
+
+    ``reason`` is NULL for a sound line, 'field_count' for one with too few or
+    too many fields, and 'bad_value' if a field does not read as its column's
+    type. Values that do not read are NULL.
+    """
+    damaged = "_damaged_line"
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema] + [T.StructField(damaged, T.StringType())])
+    # Every field must be parsed for lines to be checked, whichever are used later.
+    lines = spark.read.options(**_CSV_OPTIONS, columnNameOfCorruptRecord=damaged, columnPruning="false").schema(text).csv(path)
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema}
+    unread = [F.col(n).isNotNull() & c.isNull() for n, c in typed.items()]
+    reason = F.when(F.col(damaged).isNotNull(), "field_count").when(reduce(or_, unread), "bad_value")
+    return lines.select(*[c.alias(n) for n, c in typed.items()], reason.alias("reason"))
+
+
+def load_checked_csv(
+    spark: SparkSession,
+    sources: Mapping[int, str],
+    dest_dir: str,
+    schema: T.StructType,
+    key: str,
+    names: Mapping[int, str] | None = None,
+) -> tuple[dict[int, DataFrame], DataFrame]:
+    """Load CSV extracts into typed tables and set damaged lines aside.
+
+    The sound lines of each source become ``<dest_dir>/<name>.parquet``, named as
+    in :func:`csv_to_parquet`. The others go to ``<dest_dir>/quarantine.parquet``
+    as (extract, ``key``, reason), repeats kept. Returns both, read back. The files
+    are parsed once for each of the two.
+    """
+    root = dest_dir.rstrip("/")
+    dests = {no: f"{root}/{(names or {}).get(no, f'extract_{no}')}.parquet" for no in sources}
+    quarantine = f"{root}/quarantine.parquet"
+    require_absent(spark, [*dests.values(), quarantine])
+    damaged = []
+    for no, src in sources.items():
+        lines = checked_csv(spark, src, schema)
+        lines.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(dests[no])
+        damaged.append(lines.where(F.col("reason").isNotNull()).select(F.lit(no).alias("extract"), key, "reason"))
+    union_by_position(damaged).write.mode("errorifexists").parquet(quarantine)
+    return {no: spark.read.parquet(path) for no, path in dests.items()}, spark.read.parquet(quarantine)

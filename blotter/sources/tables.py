@@ -57,6 +57,11 @@ def police_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "police_stations")
 
 
+def report_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of case-status versions, one row per version of a report."""
+    return read_table(spark, base_dir, "report_revisions")
+
+
 def rev_geocodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rev_geocodes")
 

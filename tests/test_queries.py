@@ -1,9 +1,13 @@
 """Every analysis against its DuckDB statement, on the small tables and on
 the odd tables (NULLs, repeated rows, repeated keys)."""
 
+from pathlib import Path
+
 import pytest
 
-from blotter.plans import day_parts, distance, income, peak_months, profiles, reports, stations, views
+from blotter.plans import (
+    day_parts, distance, income, patterns, peak_months, profiles, reports, revisions, stations, views,
+)
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -56,6 +60,12 @@ CASES = [
     (distance.crime_reports_enriched, distance.CRIME_REPORTS_ENRICHED_SQL),
     (profiles.report_delay_by_year, profiles.REPORT_DELAY_BY_YEAR_SQL),
     (profiles.status_changes_per_area, profiles.STATUS_CHANGES_PER_AREA_SQL),
+    (revisions.crime_reports_current, revisions.CRIME_REPORTS_CURRENT_SQL),
+    (revisions.status_revision_order, revisions.STATUS_REVISION_ORDER_SQL),
+    (patterns.area_monthly_trend, patterns.AREA_MONTHLY_TREND_SQL),
+    (patterns.crime_hotspots_by_year, patterns.CRIME_HOTSPOTS_BY_YEAR_SQL),
+    (patterns.method_code_pairs, patterns.METHOD_CODE_PAIRS_SQL),
+    (patterns.near_repeat_crimes, patterns.NEAR_REPEAT_CRIMES_SQL),
 ]
 
 
@@ -111,7 +121,29 @@ def test_left_lookup_keeps_every_firearm_report(spark, odd):
     assert left == firearm
 
 
-def test_invalid_dates_law(spark, odd):
-    invalid = reports.invalid_occurrence_dates(spark, odd).count()
-    valid = reports.valid_occurrence_rows(spark, odd).count()
-    assert invalid + valid == reports.crime_reports_union(spark, odd).count()
+def test_dates_split_valid_rows_from_quarantined(spark, odd, scratch):
+    table = reports.crime_reports(spark, odd, with_extract=True)
+    valid, invalid = reports.split_by_date(table, f"{scratch}/quarantine")
+    assert valid.columns == table.columns
+    dated = f"""SELECT * FROM ({reports.REPORTS_WITH_EXTRACT_SQL})
+        WHERE try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL"""
+    assert_same_rows(valid, duck(odd), dated)
+    assert_same_rows(invalid, duck(odd), reports.INVALID_DATES_SQL)
+
+
+def test_enriched_files_follow_the_data(spark, odd, scratch):
+    """Many input partitions don't give many files, and a large year is split."""
+
+    def files_per_year(folder):
+        return [len(list(year.glob("*.parquet"))) for year in Path(folder).glob("occ_year=*")]
+
+    distance.crime_reports_enriched(spark, odd, f"{scratch}/few")
+    assert max(files_per_year(f"{scratch}/few")) == 1
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        distance.crime_reports_enriched(spark, odd, f"{scratch}/split")
+    finally:
+        spark.conf.set(size, before)
+    assert max(files_per_year(f"{scratch}/split")) > 1

@@ -5,12 +5,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blotter.plans import day_parts, peak_months, stations, views
+from blotter.plans import day_parts, distance, income, peak_months, stations, views
 from blotter.schemas import CRIME_SCHEMA, EXTRACT_TABLES
 from blotter.sources import (
     crime_reports,
     csv_to_parquet,
+    load_checked_csv,
     read_by_format,
     read_csv,
     read_csv_fields,
@@ -98,6 +100,54 @@ def test_raw_csv_station_lookup_equals_typed(spark, odd, scratch):
     assert rows_of_spark(raw, typed.columns) == rows_of_spark(typed, typed.columns)
 
 
+def test_nothing_is_written_when_a_destination_exists(spark, odd, scratch):
+    sources = csv_copies(spark, odd, scratch)
+    dest = os.path.join(scratch, "parquet")
+    spark.range(1).write.parquet(os.path.join(dest, f"{EXTRACT_TABLES[2]}.parquet"))
+    with pytest.raises(FileExistsError):
+        csv_to_parquet(spark, sources, dest, CRIME_SCHEMA, names=EXTRACT_TABLES)
+    assert not os.path.exists(os.path.join(dest, f"{EXTRACT_TABLES[1]}.parquet"))
+
+
+def test_damaged_lines_are_set_aside(spark, scratch):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ["id,n,note", '1,5,"a, ""b"""', "2,,", "3,7", "4,7,x,y", "5,n/a,x", "5,n/a,x", "6,1.5,x"]
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w") as file:
+        file.write("\n".join(lines) + "\n")
+    schema = T.StructType().add("id", "long").add("n", "integer").add("note", "string")
+    sound, damaged = load_checked_csv(spark, {1: path}, os.path.join(scratch, "out"), schema, key="id")
+    assert sorted(map(tuple, sound[1].collect())) == [(1, 5, 'a, "b"'), (2, None, None)]
+    assert sorted(map(tuple, damaged.collect())) == [
+        (1, 3, "field_count"), (1, 4, "field_count"), (1, 5, "bad_value"), (1, 5, "bad_value"), (1, 6, "bad_value"),
+    ]
+
+
+def test_lists_from_csv_give_the_same_results(spark, odd, scratch):
+    paths = {}
+    for name in ("rev_geocodes", "zip_incomes", "police_stations"):
+        paths[name] = os.path.join(scratch, f"{name}.csv")
+        write_csv(read_table(spark, odd, name), paths[name])
+    reports = list(csv_copies(spark, odd, scratch).values())
+    results = [
+        (
+            income.income_extremes_from_csv(spark, odd, paths["rev_geocodes"], paths["zip_incomes"]),
+            income.income_extremes_descent(spark, odd),
+        ),
+        (
+            distance.division_distance_from_csv(spark, reports, paths["police_stations"]),
+            distance.division_firearm_distance(spark, odd),
+        ),
+        (
+            stations.firearm_station_pairs_from_csv(spark, reports, paths["police_stations"]),
+            stations.firearm_station_pairs(spark, odd),
+        ),
+    ]
+    for from_csv, typed in results:
+        assert from_csv.dtypes == typed.dtypes
+        assert rows_of_spark(from_csv, typed.columns) == rows_of_spark(typed, typed.columns)
+
+
 def test_sql_over_views(spark, odd):
     out = views.sql_over_report_views(spark, odd)
     assert out.columns == ["division", "year", "street reports", "firearm reports"]
