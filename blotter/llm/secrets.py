@@ -15,9 +15,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A run of 16 or more credential characters with a digit in it.
+#: What may pad a credential; an '=' before a value assigns it instead.
+_PADDING = r"(?:={1,2}(?![A-Za-z0-9_+/.~=-]))?"
+#: A value of 4 or more characters that is assigned or quoted, or else a run of 16 or
+#: more credential characters with a digit in it.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9_+/=.~-])(?=[A-Za-z_+/=.~-]{0,200}[0-9])[A-Za-z0-9_+/.~-]{16,}={0,2}"
+    r"(?<![A-Za-z0-9_+/.~-])(?:"
+    r"(?:(?<=[=:]\s{0,3}[\"'`]?)(?<!:(?=//))|(?<=[\"'`])(?=[^\s\"'`]{4,400}[\"'`]))[A-Za-z0-9_+/.~!@#$%^*-]{4,}"
+    r"|(?=[A-Za-z_+/.~-]{0,200}[0-9])[A-Za-z0-9_+/.~-]{16,}"
+    r")" + _PADDING
 )
 #: Characters of text kept on each side as the neighbouring words.
 NEAR = 40
@@ -26,11 +32,12 @@ MASK = "<SECRET>"
 #: Parts of names, hosts and placeholders; credentials hold few of them.
 DICTIONARY = (
     "access", "admin", "application", "archive", "asset", "auth", "blog", "build", "cache", "change", "client",
-    "com", "config", "content", "data", "default", "document", "download", "example", "file", "forum", "here",
-    "home", "html", "http", "image", "index", "insert", "item", "john", "key", "mail", "media", "model", "name",
-    "net", "news", "number", "order", "org", "page", "password", "photo", "placeholder", "post", "product",
-    "public", "release", "report", "sample", "script", "section", "secret", "server", "service", "shop", "static",
-    "store", "table", "test", "the", "token", "upload", "user", "version", "video", "www", "your", "ing", "ion",
+    "com", "config", "content", "data", "default", "document", "download", "environ", "example", "false", "file",
+    "forum", "here", "home", "html", "http", "image", "index", "insert", "item", "john", "key", "mail", "media",
+    "model", "name", "net", "news", "none", "null", "number", "optional", "order", "org", "page", "password", "photo",
+    "placeholder", "post", "product", "public", "release", "report", "required", "sample", "script", "section",
+    "secret", "self", "server", "service", "shop", "static", "store", "string", "table", "test", "the", "token",
+    "true", "upload", "user", "version", "video", "www", "your", "ing", "ion",
 )
 _CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private|access.?key|bearer)"
 _HARMLESS_NAME = (
@@ -39,7 +46,7 @@ _HARMLESS_NAME = (
 
 FEATURES = (
     "length", "transitions", "digits", "capitals", "coverage", "dots", "example_path", "credential_near",
-    "harmless_near", "assigned", "quoted", "colour",
+    "harmless_near", "assigned", "quoted", "colour", "called",
 )
 
 
@@ -68,6 +75,7 @@ def finding_features(finding: Column, path: Column) -> dict[str, Column]:
         "assigned": holds(before, r"[=:]\s*[\"'`]?$"),
         "quoted": holds(before, r"[\"'`]$") * holds(after, r"^[\"'`]"),
         "colour": holds(before, r"[#@/]$"),
+        "called": holds(after, r"^[(\[]"),
     }
 
 
@@ -85,14 +93,18 @@ def candidate_findings(text: Column) -> Column:
         F.transform(
             F.sequence(F.lit(0), F.size(found) - 1),
             lambda i: F.struct(
-                found[i].alias("found"), F.right(around[i], F.lit(NEAR)).alias("before"),
+                found[i].alias("found"),
+                # The name that a value is assigned to can be a candidate itself.
+                F.right(
+                    F.concat(F.when(i > 0, found[i - 1]).otherwise(""), around[i]), F.lit(NEAR)
+                ).alias("before"),
                 F.left(around[i + 1], F.lit(NEAR)).alias("after"),
             ),
         ),
     )
 
 
-def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     """Labelled findings to train on: ``found, before, after, path, secret``.
 
     They are made up from random characters in the forms in which credentials,
@@ -123,6 +135,17 @@ def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         (f"concat('your_token_here_', {chars(digits, 2, 19)})", 'token = "', '"', 0),
         (f"concat({chars(small, 14, 20)}, {chars(digits, 2, 21)})", "and the ", " of", 0),
         (f"concat_ws('-', {chars(small, 7, 22)}, {chars(digits, 4, 23)}, 'version')", "see ", " ", 0),
+        # Short values, and values without a digit.
+        (chars(mixed, 8, 24), "password=", " ", 1), (chars(small, 12, 25), 'password: "', '"', 1),
+        (chars(mixed, 12, 26), "/login?token=", "&page=2", 1), (chars(small + small.upper(), 20, 27), "API_KEY=", " ", 1),
+        (f"concat({chars(small, 6, 28)}, {chars(digits, 2, 29)})", "DB_PASSWORD=", " ", 1),
+        (chars(small, 7, 30), "note: ", " ", 0), (chars(small, 10, 31), 'called "', '"', 0),
+        (chars(mixed, 8, 32), "id=", " ", 0), (chars(digits, 5, 33), "width=", " ", 0),
+        (chars(small, 9, 34), "token = ", "(text)", 0), (f"concat('self.', {chars(small, 5, 35)})", "token = ", "[0]", 0),
+        ("element_at(array('None', 'null', 'true', 'false', 'string', 'required', 'your_password', 'example', "
+         "'optional', 'default'), cast(1 + pmod(xxhash64(id, 36), 10) as int))", "password: ", " ", 0),
+        (f"concat({chars(small, 6, 37)}, '.12@mail', {chars(digits, 1, 38)}, '.example.com')", "mail: ", " ", 0),
+        (f"concat('SERVICE_', {chars(digits, 1, 39)}, '_SECRET_ACCESS_KEY')", "export ", "=", 0),
     ]
     cases = " ".join(
         "when {0} then named_struct('found', {1}, 'before', '{2}', 'after', '{3}', 'secret', {4})".format(
@@ -130,9 +153,11 @@ def example_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         )
         for i, (text, before, after, secret) in enumerate(forms)
     )
+    # A generator's output is computed once, not again wherever a feature reads it.
     return spark.range(0, rows, 1, 4).selectExpr(
-        f"case id % {len(forms)} {cases} end as f", "if(pmod(xxhash64(id), 3) = 0, 'src/main', 'notes') as path"
-    ).select("f.*", "path")
+        f"inline(array(case id % {len(forms)} {cases} end))",
+        "if(pmod(xxhash64(id), 3) = 0, 'src/main', 'notes') as path",
+    ).select("found", "before", "after", "path", "secret")
 
 
 def fit_forest(findings: DataFrame, trees: int = 15, depth: int = 6, seed: int = 11):

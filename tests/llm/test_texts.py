@@ -119,6 +119,25 @@ def test_secrets_are_found_and_masked(spark):
     assert right / 9_000 > 0.97
 
 
+def test_assigned_credentials_are_found(spark):
+    # All values are made up for this test.
+    draw = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    key, word, short = ("".join(draw.choices(a, k=n)) for a, n in ((letters + "0123456789", 40), (letters, 20), (letters + "0123456789", 10)))
+    lines = [
+        ("api_key=", key, "\n"), ("https://a.example.com/x?token=", key, "&page=2"), ("AWS_SECRET_ACCESS_KEY=", "w7" + key, "\nA=1"),
+        ("export S3_BACKUP_SECRET_ACCESS_KEY=", key, ""), ("API_KEY=", word, " "), ("DB_PASSWORD=", short, "\n"),
+        ('{"password": "', short, '"}'), ("token=", key + "==", "\n"),
+    ]
+    plain = ["note: nothing here", "width=1200", 'He said "certainly" to them.', "password: required", "token = next_token(text)",
+             "see https://www.example.org/about"]
+    texts = ["".join(line) for line in lines] + plain
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = secrets.scan_secrets(docs, secrets.fit_forest(secrets.example_findings(spark))).orderBy("doc_id").collect()
+    assert [r.clean_text for r in found] == [f"{before}<SECRET>{after}" for before, _, after in lines] + plain
+    assert [[(s.found, s.start) for s in r.secrets] for r in found] == [[(v, len(b))] for b, v, _ in lines] + [[]] * len(plain)
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
