@@ -74,17 +74,17 @@ def _profile(words: int):
             sets = [shingle_hashes(t, words) for t in batch.column(1).to_pylist()]
             count = len(sets)
             yield pa.record_batch(
-                [batch.column(0), pa.array([_set_id(s) for s in sets], pa.int64()),
+                [batch.column(0), batch.column(2), pa.array([_set_id(s) for s in sets], pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()), pa.nulls(count, pa.int64()), pa.nulls(count, pa.int64())],
-                ["id", "set_id", "size", "shingle", "docs"],
+                ["id", "text_hash", "set_id", "size", "shingle", "docs"],
             )
             found, docs = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
             often = docs > 1
             if often.any():
                 none = pa.nulls(int(often.sum()), pa.int64())
                 yield pa.record_batch(
-                    [none.cast(batch.column(0).type), none, none, _signed(found[often]), pa.array(docs[often])],
-                    ["id", "set_id", "size", "shingle", "docs"],
+                    [none.cast(batch.column(0).type), none, none, none, _signed(found[often]), pa.array(docs[often])],
+                    ["id", "text_hash", "set_id", "size", "shingle", "docs"],
                 )
 
     return run
@@ -261,12 +261,17 @@ def near_duplicates(
     keeps its size and gets the component of its set, which is NULL if no row
     of the component has an id. Other columns of ``docs`` are ignored.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")
+    )
     kind = source.schema["id"].dataType.simpleString()
     profile = cut_lineage(
-        source.mapInArrow(_profile(words), f"id {kind}, set_id long, size long, shingle long, docs long"), "profile"
+        source.mapInArrow(
+            _profile(words), f"id {kind}, text_hash long, set_id long, size long, shingle long, docs long"
+        ),
+        "profile",
     )
-    rows = profile.where("shingle is null").select("id", "set_id", "size")
+    rows = profile.where("shingle is null").select("id", "text_hash", "set_id", "size")
     counts = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("docs").alias("docs"))
     frequency = docs.sparkSession.sparkContext.broadcast(frequency_classes(counts))
     # Sets that an entry of a shared single list meets.
@@ -286,13 +291,18 @@ def near_duplicates(
         f"size <= {light} / {percent} * 100 or entries >= 1 + size * {percent} div {100 * SPAN}"
     )
     lists = lists.join(able.select("set_id", "entries"), "set_id")
+    # An id can be missing or stand for several texts, so the text itself must fit too.
     fetched = able.select("set_id").join(
-        rows.groupBy("set_id").agg(F.min("id").alias("id")), "set_id"
+        rows.groupBy("set_id").agg(F.min(F.struct("id", "text_hash")).alias("row")), "set_id"
     )
     sets = cut_lineage(
-        fetched.join(source, "id").select("set_id", "text").mapInArrow(_sets(words), "set_id long, shingles binary"),
+        fetched.join(source, F.col("row.id").eqNullSafe(F.col("id")) & (F.col("row.text_hash") == F.col("text_hash")))
+        .select("set_id", "text").mapInArrow(_sets(words), "set_id long, shingles binary"),
         "sets",
     )
+    if not sets.groupBy("set_id").count().where("count > 1").isEmpty():
+        # The same text under the same id, or under none, was fetched more than once.
+        sets = cut_lineage(sets.dropDuplicates(["set_id"]), "sets")
     labels = _connect(lists, sets, percent, light)
     joined = rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "id", "size", F.coalesce("label", "set_id").alias("label")

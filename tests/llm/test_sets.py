@@ -3,6 +3,7 @@ made up here."""
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 from blotter.llm import fingerprint, ngram_join, vector_join
@@ -55,6 +56,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    rows = texts()
+    ids = [None if i % 3 else i // 12 for i in range(len(rows))]
+    sets = {i: set(shingle_hashes(t).tolist()) for i, t in enumerate(rows)}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = reachable(links, sets)
+    least = {g: min((ids[i] for i in sets if group[i] == g and ids[i] is not None), default=None) for g in group.values()}
+    want = Counter((ids[i], len(sets[i]), least[group[i]] if sets[i] else ids[i]) for i in sets)
+    docs = spark.createDataFrame(list(zip(ids, rows, strict=True)), "doc_id long, text string")
+    assert Counter(map(tuple, ngram_join.near_duplicates(docs).collect())) == want
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
