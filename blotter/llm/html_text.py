@@ -32,16 +32,26 @@ INPUTS = PATH_SIZE + WORD_SIZE + MEASURES
 HIDDEN = 16
 
 #: Elements whose content is never shown as text.
-_HIDDEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select"
+_HIDDEN = "script|style|noscript|template|iframe|textarea|select"
+#: Drawings and the notes of formulas are hidden too, but a self-closed tag of theirs
+#: is empty, and text elements end a drawing that is not closed.
+_ENDS_DRAWING = "blockquote|body|br|center|dd|div|dl|dt|h[1-6]|hr|img|li|ol|p|pre|span|table|ul"
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+(?<!/)>"""
+_FOREIGN = (
+    rf"<svg\b{_ATTRIBUTES}.*?(?:</svg\s*>|(?=</?(?:{_ENDS_DRAWING})[\s/>])|\Z)"
+    rf"|<annotation\b{_ATTRIBUTES}.*?(?:</annotation\b[^>]*>|(?=</math\b)|\Z)"
+)
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|{_FOREIGN}|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*+>)",
     re.S | re.I,
 )
 #: Elements that stand inside a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup svg time tt u var wbr object "
+    "math menclose mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup "
+    "msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind closes.

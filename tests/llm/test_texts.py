@@ -88,6 +88,16 @@ def test_blocks_and_main_text(spark):
     assert right / total > 0.93
 
 
+def test_text_after_drawings_and_in_formulas_is_kept():
+    page = (
+        "<p>One <svg class='a'/>two</p><p>Three <svg><title>logo</title><path d=''/></svg>four</p><svg viewBox='0'><path>"
+        "<p>Five <math/>six</p><p>If <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics>"
+        "</math> then</p><p><object data='a.pdf'>Read the report</object></p><script>no</script><p>End"
+    )
+    texts = [t for t, _ in html_text.page_blocks(page)]
+    assert texts == ["One two", "Three four", "Five six", "If x=1 then", "Read the report", "End"]
+
+
 def test_url_rules_equal_a_plain_search(spark):
     rules = [*url_filter.PAGE_RULES, ("block", "a.example.net/en/x"), ("allow", "com"), ("block", "org/fr/")]
     urls = [None, "", "no scheme", "http://", "HTTP://Example.NET/en/x1?q#f", "http://b.a.example.net/en/xy/z",
