@@ -8,6 +8,7 @@ never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.language import keep_known_languages
 from blotter.llm.ngram_join import near_duplicates
@@ -18,9 +19,18 @@ from blotter.session import cut_lineage
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Ids may be missing or repeated, so every row gets a key of its own. It is
+    written with the rows, because it would change if they were read anew.
+    """
+    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row"))
+    kept = (
+        near_duplicates(keyed, "_row").join(keyed.select("_row", "doc_id"), "_row")
+        .groupBy("component_id").agg(first.alias("first")).select("first._row")
+    )
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

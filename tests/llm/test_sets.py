@@ -5,6 +5,7 @@ import hashlib
 import random
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 from blotter.llm import fingerprint, ngram_join, vector_join
 from blotter.llm.components import connected_components
@@ -69,6 +70,15 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
     assert Counter(map(tuple, ngram_join.near_duplicates(docs).collect())) == want
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    text = " ".join(map(str, range(40)))
+    rows = [(None, "alone without an id"), (3, text), (3, text), (None, text + " end"), (4, "another text"), (3, "under a used id"),
+            (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], *rows[4:]])
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
