@@ -72,7 +72,7 @@ def _placed(axes: dict[int, np.ndarray], epsilon: float):
             cells = [[int(np.floor(x / epsilon)) for x in p] for p in places]
             yield pa.record_batch(
                 [*batch.columns, pa.array(places, pa.list_(pa.float64())), pa.array(cells, pa.list_(pa.int32()))],
-                ["vec_id", "label", "copies", "unit", "place", "cells"],
+                ["key", "label", "copies", "unit", "place", "cells"],
             )
 
     return run
@@ -102,7 +102,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     label = None
     for batch in batches:
         rows, label = [], batch.schema.field("label").type
-        columns = (batch.column(n).to_pylist() for n in ("label", "vec_id", "copies", "unit", "place"))
+        columns = (batch.column(n).to_pylist() for n in ("label", "key", "copies", "unit", "place"))
         for name, *row in zip(*columns, strict=True):
             own = (name, len(row[2]) // 8)
             if held and (own != kind or len(held) == BLOCK):
@@ -175,7 +175,7 @@ def _links(cosine: float, epsilon: float):
                     some = counts > 0
                     yield pa.record_batch(
                         [pa.array(vectors[some]), pa.array(counts[some]), pa.array(root[some])],
-                        ["vec_id", "links", "root"],
+                        ["key", "links", "root"],
                     )
 
     return run
@@ -188,24 +188,31 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     vector, a zero vector or a missing or non-finite component is linked with
     nothing; so are vectors of different lengths. Returns ``vec_id, n_links,
     component_id, kept``: equal vectors are compared as one and counted as many.
+    ``component_id`` is the smallest id of the component, NULL if none of its rows
+    has one. Exactly one row of each component is kept, one with that id. Ids may
+    be missing or repeated: rows are told apart by a key of their own.
     """
     epsilon = float(np.sqrt(2 - 2 * cosine)) + 1e-9
     label = vectors.schema["label"].dataType.simpleString()
     units = cut_lineage(
-        vectors.select("vec_id", "label", "embedding").mapInArrow(_units, f"vec_id long, label {label}, unit binary"),
+        vectors.select("vec_id", "label", "embedding")
+        .mapInArrow(_units, f"vec_id long, label {label}, unit binary")
+        .withColumn("row", F.monotonically_increasing_id()),
         "units",
     )
     usable = units.where("label is not null and unit is not null")
     single = cut_lineage(
-        usable.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        .select("vec_id", "label", "copies", "unit"),
+        usable.groupBy("label", "unit").agg(
+            F.min(F.struct(F.isnull("vec_id").alias("unnamed"), "vec_id", "row")).alias("first"),
+            F.count("*").alias("copies"),
+        ).select(F.col("first.row").alias("key"), "label", "copies", "unit", "first"),
         "distinct",
     )
-    places = single.mapInArrow(
+    places = single.drop("first").mapInArrow(
         _placed(principal_axes(single), epsilon),
-        f"vec_id long, label {label}, copies long, unit binary, place array<double>, cells array<int>",
+        f"key long, label {label}, copies long, unit binary, place array<double>, cells array<int>",
     )
-    order = ["label", F.length("unit"), "cells", "vec_id"]
+    order = ["label", F.length("unit"), "cells", "key"]
     blocks = cut_lineage(
         places.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
             _blocks,
@@ -221,23 +228,24 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFram
     )
     links = cut_lineage(
         pairs.join(a, "block_a").join(b, "block_b").mapInArrow(
-            _links(cosine, epsilon), "vec_id long, links long, root long"
+            _links(cosine, epsilon), "key long, links long, root long"
         ),
         "links",
     )
-    labels = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    reached = labels.select(F.col("node").alias("vec_id"), F.col("label").alias("component"))
-    found = single.join(counts, "vec_id", "left").join(reached, "vec_id", "left")
+    labels = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
+    counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+    reached = labels.select(F.col("node").alias("key"), F.col("label").alias("component"))
+    firsts = reached.join(single.select("key", "first"), "key").groupBy("component").agg(F.min("first").alias("kept"))
+    found = single.join(counts, "key", "left").join(reached, "key", "left").join(firsts, "component", "left")
     found = found.select(
         F.col("label").alias("l"), F.col("unit").alias("u"), F.coalesce(F.col("links"), F.lit(0)).alias("links"),
-        F.coalesce("component", "vec_id").alias("component"), "copies",
+        F.coalesce("kept", "first").alias("first"), "copies",
     )
     return units.join(found, (F.col("label") == F.col("l")) & (F.col("unit") == F.col("u")), "left").select(
         "vec_id",
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"),
+        F.when(F.isnotnull("first"), F.col("first.vec_id")).otherwise(F.col("vec_id")).alias("component_id"),
+        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"),
     )
 
 

@@ -121,3 +121,14 @@ def test_vector_links_equal_all_pairs(spark):
     want = reachable(links, [r[0] for r in rows])
     assert {i: r.component_id for i, r in found.items()} == want
     assert all(r.n_links == sum(i in link for link in links) and r.kept == (want[i] == i) for i, r in found.items())
+
+
+def test_vectors_with_missing_and_repeated_ids(spark):
+    a, near, b, c = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(None, a, 1), (None, near, 1), (7, b, 1), (7, c, 1), (5, c, 1), (None, c, 1), (None, None, 1)]
+    found = vector_join.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert Counter(map(tuple, found)) == Counter([
+        (None, 1, None, True), (None, 1, None, False), (7, 0, 7, True), (7, 2, 5, False), (5, 2, 5, True),
+        (None, 2, 5, False), (None, 0, None, True),
+    ])
