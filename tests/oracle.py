@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("crimes_2010_2019", "crimes_2020_present", "rev_geocodes", "zip_incomes", "police_stations", "report_revisions")
+TABLES = ("crimes_2010_2019", "crimes_2020_present", "rev_geocodes", "zip_incomes", "police_stations", "report_revisions", "documents")
 
 # Decimal places doubles are compared at.
 PLACES = 6
