@@ -4,6 +4,7 @@ strategies, deterministic one-row-per-key reductions and ranking."""
 from blotter.operators.bounded import lookup_join
 from blotter.operators.dedup import latest_per_key, smallest_per_key
 from blotter.operators.joins import JOIN_STRATEGIES, check_strategy, join_with_strategy
+from blotter.operators.nearest import nearest_places
 from blotter.operators.ranking import extreme_distinct, top_n_per_group
 
 __all__ = [
@@ -13,6 +14,7 @@ __all__ = [
     "join_with_strategy",
     "latest_per_key",
     "lookup_join",
+    "nearest_places",
     "smallest_per_key",
     "top_n_per_group",
 ]
