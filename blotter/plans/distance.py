@@ -11,18 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import day_part, firearm_by_pattern, occurrence_month, occurrence_year
 from blotter.functions.geo import (
-    geodesic_km,
     geodesic_km_sql,
     lambert_to_latlon_sql,
     with_geodesic_km,
-    with_geodesic_km_many,
 )
-from blotter.operators import lookup_join
+from blotter.operators import lookup_join, nearest_places
 from blotter.plans.income import one_zip_per_point
 from blotter.plans.reports import located
 from blotter.plans.stations import latest_stations, reprojected
@@ -30,13 +28,6 @@ from blotter.schemas import CRIME_SCHEMA, STATION_SCHEMA
 from blotter.session import cut_lineage, work_dir
 from blotter.sources import crime_reports, police_stations, read_by_format, read_csv, rev_geocodes
 
-# Mean Earth radius (IUGG), km, for the spherical shortlist distance.
-MEAN_EARTH_RADIUS_KM = 6371.0088
-# A spherical distance differs from the ellipsoidal one by less than 1%
-# (about 0.5% at worst); with e = 1% the ellipsoidally nearest station lies
-# within (1 + e) / (1 - e) of the spherically nearest one.
-SPHERE_MARGIN = 1.01 / 0.99
-
 # Relative accuracy of the approximate percentiles is 1 / this.
 PERCENTILE_ACCURACY = 10_000
 
@@ -126,7 +117,7 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
     """
     stations = station_positions(latest_stations(police_stations(spark, base_dir)))
     reports = located(crime_reports(spark, base_dir)).select("dr_no", "area", "lat", "lon")
-    points = reports.select("area", "lat", "lon").distinct()
+    points = cut_lineage(reports.select("area", "lat", "lon").distinct(), "points")
     answers = cut_lineage(nearest_stations(points, stations), "nearest")
     joined = lookup_join(reports, answers, ["area", "lat", "lon"])
     return joined.select(
@@ -142,81 +133,20 @@ def nearest_station_per_incident(spark: SparkSession, base_dir: str) -> DataFram
 def nearest_stations(points: DataFrame, stations: DataFrame) -> DataFrame:
     """(area, lat, lon, nearest_prec, nearest_km, own_km) per row of
     ``points`` (area, lat, lon), against ``stations`` (prec, station_lat,
-    station_lon). The stations reach every point as one array, so the plan does
-    not depend on their number; without stations the answers are NULL.
-
-    1. Each point gets a cheap spherical distance to every station.
-    2. Only stations within ``SPHERE_MARGIN`` of the spherically nearest can
-       be the nearest on the ellipsoid, since the two distances differ by well
-       under 1%. Usually that leaves one or two: the exact distance to the two
-       spherically nearest stations and to the own station is computed, and
-       the smaller (km, prec) wins.
-    3. A point with three or more stations inside the margin (nearly
-       equidistant from them) gets the exact distance to every station inside
-       the margin instead.
-    """
-    lat, lon, area = F.col("lat"), F.col("lon"), F.col("area")
-    # One row, whatever the number of stations.
-    listed = stations.agg(F.collect_list(F.struct("prec", "station_lat", "station_lon")).alias("listed"))
-    entries = F.transform("listed", lambda s: F.struct(
-        _spherical_km(lat, lon, s["station_lat"], s["station_lon"]).alias("sphere_km"),
-        s["prec"].alias("prec"), s["station_lat"].alias("station_lat"), s["station_lon"].alias("station_lon"),
-    ))
-    ranked = points.join(F.broadcast(listed)).select("area", "lat", "lon", entries.alias("stations"))
-    first = F.array_min("stations")
-    ranked = ranked.select("area", "lat", "lon", "stations", first.alias("first"))
-    bound = F.col("first.sphere_km") * SPHERE_MARGIN
-    second = F.array_min(F.filter("stations", lambda c: c["prec"] != F.col("first.prec")))
-    inside = F.size(F.filter("stations", lambda c: c["sphere_km"] <= bound))
-    own = F.try_element_at(F.filter("stations", lambda c: c["prec"] == area), F.lit(1))
-    ranked = ranked.select(
-        "area", "lat", "lon", "stations", "first",
-        second.alias("second"), inside.alias("inside"), own.alias("own"),
-    )
-    measured = with_geodesic_km_many(
-        ranked,
-        [
-            ("`lat`", "`lon`", "`first`.`station_lat`", "`first`.`station_lon`", "first_km"),
-            ("`lat`", "`lon`", "`second`.`station_lat`", "`second`.`station_lon`", "second_km"),
-            ("`lat`", "`lon`", "`own`.`station_lat`", "`own`.`station_lon`", "own_km"),
-        ],
-    )
-    two = F.array(
-        F.struct(F.col("first_km").alias("km"), F.col("first.prec").alias("prec")),
-        F.struct(F.col("second_km").alias("km"), F.col("second.prec").alias("prec")),
-    )
-    # With a single station there is no second one.
-    two_nearest = F.array_min(F.filter(two, lambda c: c["km"].isNotNull()))
-    every_inside = F.array_min(
-        F.transform(
-            F.filter("stations", lambda c: c["sphere_km"] <= F.col("first.sphere_km") * SPHERE_MARGIN),
-            lambda c: F.struct(
-                geodesic_km(lat, lon, c["station_lat"], c["station_lon"]).alias("km"), c["prec"].alias("prec")
-            ),
-        )
-    )
-    nearest = F.when(F.col("inside") <= 2, two_nearest).otherwise(every_inside)
-    out = measured.select("area", "lat", "lon", nearest.alias("nearest"), "own_km")
-    return out.select(
-        "area",
-        "lat",
-        "lon",
+    station_lon), of any number. Without stations the answers are NULL."""
+    places = stations.select("prec", F.col("station_lat").alias("place_lat"), F.col("station_lon").alias("place_lon"))
+    near = nearest_places(points.select("lat", "lon").distinct(), places)
+    nearest = near.groupBy("lat", "lon").agg(F.min(F.struct("distance_km", "prec")).alias("nearest"))
+    own = lookup_join(points, stations.withColumnRenamed("prec", "area"), "area", how="left")
+    measured = with_geodesic_km(own, "lat", "lon", "station_lat", "station_lon", out="own_km")
+    return measured.join(nearest, ["lat", "lon"], "left").select(
+        "area", "lat", "lon",
         F.col("nearest.prec").alias("nearest_prec"),
-        F.col("nearest.km").alias("nearest_km"),
+        F.col("nearest.distance_km").alias("nearest_km"),
         "own_km",
     )
 
 
-def _spherical_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle (haversine) distance in km on a sphere of the mean
-    Earth radius."""
-    p1, p2 = F.radians(lat), F.radians(lat2)
-    dphi = p2 - p1
-    dlam = F.radians(lon2) - F.radians(lon)
-    h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
-    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * MEAN_EARTH_RADIUS_KM)
-
-
 def station_pair_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance between every ordered pair of distinct current stations.
 
