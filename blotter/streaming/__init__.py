@@ -7,6 +7,7 @@ stopped at any moment and started again on the same checkpoint continues with
 the files it has not yet read, and counts every row exactly once.
 """
 
+from blotter.streaming.alerts import block_alert_stream, current_alerts
 from blotter.streaming.jobs import (
     StreamRun,
     division_distance_stream,
@@ -19,6 +20,8 @@ from blotter.streaming.jobs import (
 
 __all__ = [
     "StreamRun",
+    "block_alert_stream",
+    "current_alerts",
     "division_distance_stream",
     "ingest_reports",
     "latest_result",

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from blotter.plans import (
-    day_parts, distance, income, patterns, peak_months, profiles, reports, revisions, stations, views,
+    backlog, day_parts, distance, income, nearby, patterns, peak_months, profiles, reports, revisions, series, stations,
+    views,
 )
 from tests.oracle import assert_same_rows, duck
 
@@ -66,6 +67,10 @@ CASES = [
     (patterns.crime_hotspots_by_year, patterns.CRIME_HOTSPOTS_BY_YEAR_SQL),
     (patterns.method_code_pairs, patterns.METHOD_CODE_PAIRS_SQL),
     (patterns.near_repeat_crimes, patterns.NEAR_REPEAT_CRIMES_SQL),
+    (backlog.case_backlog_by_month, backlog.CASE_BACKLOG_BY_MONTH_SQL),
+    (nearby.solved_cases_nearby, nearby.SOLVED_CASES_NEARBY_SQL),
+    (nearby.zip_by_nearest_point, nearby.ZIP_BY_NEAREST_POINT_SQL),
+    (series.crime_series_clusters, series.CRIME_SERIES_CLUSTERS_SQL),
 ]
 
 
