@@ -366,8 +366,10 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller, html_col: str = "h
 
 
 def fit_from_pages(pages: DataFrame, html_col: str = "html", rows: int = FIT_PAGES) -> BlockLabeller:
-    """Train on layouts filled with the text of at most ``rows`` of the pages."""
-    taken = pages.select(html_col).where(F.col(html_col).isNotNull()).limit(rows).collect()
+    """Train on layouts filled with the text of at most ``rows`` of the pages, those with
+    the smallest hashes, so that every run learns from the same ones."""
+    known = pages.select(html_col).where(F.col(html_col).isNotNull())
+    taken = known.orderBy(F.xxhash64(html_col), html_col).limit(rows).collect()
     return fit_labeller(sorted(text for r in taken for text, _ in page_blocks(r[0])))
 
 

@@ -144,7 +144,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for batch in portions(batches):
             names, scores = [], []
             for text in batch.column(at).to_pylist():
-                if not languages or text is None or not _LETTERS.search(text):
+                if not languages or text is None or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
                     scores.append(0.0)
                     continue

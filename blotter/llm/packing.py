@@ -60,8 +60,9 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         letters = text.rstrip(_CLOSING)
-        if letters != text and letters[-1:].isalpha():
-            # Letters and the marks after them are never joined either.
+        if letters != text and letters and self.tokenizer.normalizer.normalize_str(letters[-1])[-1:].isalpha():
+            # Letters and the marks after them are never joined either, but for letters
+            # that are rewritten as a letter and an accent of its own.
             self[word] = found = self[letters.encode()] + self[text[len(letters) :].encode()]
             return found
         if _only_letters(text):

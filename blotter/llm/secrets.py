@@ -21,13 +21,15 @@ _PADDING = r"(?:={1,2}(?![A-Za-z0-9_+/.~=-]))?"
 #: more credential characters with a digit in it.
 CANDIDATE = (
     r"(?<![A-Za-z0-9_+/.~-])(?:"
-    r"(?:(?<=[=:]\s{0,3}[\"'`]?)(?<!:(?=//))|(?<=[\"'`])(?=[^\s\"'`]{4,400}[\"'`]))[A-Za-z0-9_+/.~!@#$%^*-]{4,}"
-    r"|(?=[A-Za-z_+/.~-]{0,200}[0-9])[A-Za-z0-9_+/.~-]{16,}"
+    r"(?:(?<=[=:]\s{0,3}[\"'`]?)(?<!:(?=//))|(?<=[\"'`])(?=[^\s\"'`]{4,}+[\"'`]))[A-Za-z0-9_+/.~!@#$%^*-]{4,}"
+    r"|(?=[A-Za-z_+/.~-]*+[0-9])[A-Za-z0-9_+/.~-]{16,}"
     r")" + _PADDING
 )
 #: Characters of text kept on each side as the neighbouring words.
 NEAR = 40
 MASK = "<SECRET>"
+#: Candidates whose sizes are added up together.
+BLOCK = 300
 
 #: Parts of names, hosts and placeholders; credentials hold few of them.
 DICTIONARY = (
@@ -202,10 +204,9 @@ def scan_secrets(docs: DataFrame, model, text_col: str = "text", path_col: str |
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     found, around = split_at_candidates(F.col(text_col))
     inner = "struct<found:string,start:int,votes:double>"
-    split = docs.withColumns({"_found": found, "_around": around})
-    judged = split.withColumn("_judged", F.transform(
-        candidate_findings(F.col(text_col)),
-        lambda x: F.struct(x["found"].alias("found"), _votes(model, x, path).alias("votes")),
+    split = _once(docs, _found=found, _around=around)
+    judged = _once(_once(split, _findings=candidate_findings(F.col(text_col))), _judged=F.transform(
+        "_findings", lambda x: F.struct(x["found"].alias("found"), _votes(model, x, path).alias("votes"))
     ))
     parts = F.transform(
         F.col("_judged"), lambda x, i: F.concat(
@@ -213,16 +214,20 @@ def scan_secrets(docs: DataFrame, model, text_col: str = "text", path_col: str |
         )
     )
     size = F.size("_found")
+    # Places are sums of the sizes before them: those of whole blocks, and the rest.
+    sizes = F.transform("_judged", lambda x, i: F.length(F.col("_around")[i]) + F.length(x["found"]))
+    placed = _once(_once(judged, _sizes=sizes), _blocks=F.transform(
+        F.sequence(F.lit(0), F.floor(size / BLOCK).cast("int")), lambda b: _total(F.slice("_sizes", 1, b * BLOCK))
+    ))
     starts = F.transform(F.col("_judged"), lambda x, i: F.struct(
         x["found"].alias("found"),
-        F.aggregate(
-            F.sequence(F.lit(0), i), F.lit(0),
-            lambda total, k: total + F.length(F.col("_around")[k])
-            + F.when(k < i, F.length(F.col("_found")[k])).otherwise(0),
+        (
+            F.col("_blocks")[F.floor(i / BLOCK).cast("int")] + F.length(F.col("_around")[i])
+            + _total(F.slice("_sizes", i - i % BLOCK + 1, i % BLOCK))
         ).alias("start"),
         x["votes"].alias("votes"),
     ))
-    return judged.select(
+    return placed.select(
         *docs.columns,
         F.coalesce(F.filter(starts, lambda x: x["votes"] > 0.5), F.array().cast(f"array<{inner}>")).alias("secrets"),
         F.when(size > 0, F.concat(F.array_join(parts, ""), F.col("_around")[size]))
@@ -230,6 +235,16 @@ def scan_secrets(docs: DataFrame, model, text_col: str = "text", path_col: str |
     )
 
 
+def _once(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``docs`` with more columns, which come out of a generator: Spark would copy a
+    plain expression into the functions that read it for every element of an array."""
+    return docs.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def _total(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+
+
 def _votes(model, finding: Column, path: Column) -> Column:
     return forest_votes(model, finding_features(finding, path))
 
