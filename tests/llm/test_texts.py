@@ -159,3 +159,21 @@ def test_held_out_languages_and_quality(spark, data_root):
     model = language.fit_languages(docs.selectExpr("doc_id as id", "text", "lang"))
     odd = spark.createDataFrame(list(enumerate([None, "", "123 !", "the"])), "doc_id int, text string")
     assert [r.lang_pred for r in language.identify_language(odd, model).orderBy("doc_id").collect()] == ["und"] * 3 + ["en"]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    model = language.fit_languages(spark.createDataFrame(
+        [(k, "one word and another word", "en") for k in range(9)] + [(10 + k, "ein Wort und noch ein Wort", "de") for k in range(9)],
+        "id long, text string, lang string",
+    ))
+    docs = spark.createDataFrame([("12 ½",), ("m²",), ("² ½ 3",), (None,)], "text string")
+    assert [r.lang_pred == "und" for r in language.identify_language(docs, model).collect()] == [True, False, True, True]
+
+
+def test_many_credentials_in_one_text(spark):
+    """A log of many assignments, made up: each one found at its place."""
+    text = "\n".join(f"password{i}=vAlue{i * 7919}x" for i in range(20_000))
+    model = secrets.fit_forest(secrets.example_findings(spark))
+    found = secrets.scan_secrets(spark.createDataFrame([(text,), ("a" * 3000 + "1",)], "text string"), model).collect()
+    assert len(found[0].secrets) == 20_000
+    assert all(text[s.start : s.start + len(s.found)] == s.found for s in found[0].secrets)
