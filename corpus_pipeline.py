@@ -7,6 +7,7 @@ never costs more than one stage.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +19,24 @@ from blotter.llm.secrets import mask_secrets
 from blotter.session import cut_lineage
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a key of its own for every row.
+
+    Rows read from files are told by file and place in it, which stays the same however
+    often they are read. Others are written with a number first, as it could change.
+    """
+    try:
+        return docs.withColumn("_row", F.concat_ws(":", F.xxhash64("_metadata.file_path"), "_metadata.row_index"))
+    except AnalysisException:
+        return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Ids may be missing or repeated, so every row gets a key of its own. It is
-    written with the rows, because it would change if they were read anew.
+    Ids may be missing or repeated, so rows are told by :func:`with_row_key`.
     """
-    keyed = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    keyed = with_row_key(docs)
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row"))
     kept = (
         near_duplicates(keyed, "_row").join(keyed.select("_row", "doc_id"), "_row")
