@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from blotter.functions import descent_label, integer_key, money_to_int, occurrence_year, zip5
 from blotter.functions.dates import text_year, text_year_int
 from blotter.plans.reports import located
-from blotter.operators import check_strategy, extreme_distinct, lookup_join, smallest_per_key
+from blotter.operators import check_strategy, extreme_distinct, join_with_strategy, lookup_join, smallest_per_key
 from blotter.schemas import GEOCODE_SCHEMA, INCOME_SCHEMA
 from blotter.session import cut_lineage
 from blotter.sources import crime_reports, read_csv, rev_geocodes, zip_incomes
@@ -139,8 +139,8 @@ def zip_join_by_strategy(spark: SparkSession, base_dir: str, strategy: str = "me
         integer_key("zip_code").alias("zip_key"), "income"
     )
     reports = crime_reports(spark, base_dir).select("dr_no", "area", "vict_descent", "date_occ", "lat", "lon")
-    located = reports.join(geo.hint(strategy), ["lat", "lon"]).withColumn("zip_key", integer_key("zip"))
-    joined = located.join(priced.hint(strategy), "zip_key")
+    located = join_with_strategy(reports, geo, ["lat", "lon"], strategy).withColumn("zip_key", integer_key("zip"))
+    joined = join_with_strategy(located, priced, "zip_key", strategy)
     return joined.select("dr_no", "area", "vict_descent", "date_occ", "zip", "income")
 
 
