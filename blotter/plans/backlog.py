@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import occurrence_time
 from blotter.operators import asof_join
+from blotter.plans.nearby import OPEN_STATUS
 from blotter.session import cut_lineage
 from blotter.sources import crime_reports, report_revisions
 
@@ -79,7 +80,66 @@ def case_backlog_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# The same result as SQL (DuckDB dialect), looking up every case in every month.
+def case_durations(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """(crm_cd, days, closed): how long each case, a report number and crime code, was
+    open, or has been so far.
+
+    A case closes with the first version in another status than under investigation, or
+    on its filing day if it has no versions and none of its rows is open. Others are
+    followed until the last day of the log.
+    """
+    filed = F.to_date(occurrence_time("date_rptd"))
+    still_open = F.col("status").isNull() | (F.col("status") == OPEN_STATUS)
+    cases = reports.select("dr_no", "crm_cd", filed.alias("filed"), still_open.alias("open")).where("filed is not null").groupBy(
+        "dr_no", "crm_cd"
+    ).agg(F.min("filed").alias("filed"), F.max("open").alias("open"))
+    ends = dated_versions(revisions).groupBy("dr_no").agg(
+        F.lit(True).alias("logged"), F.min(F.when(F.col("status") != OPEN_STATUS, F.col("dated"))).alias("end")
+    )
+    last = revisions.agg(F.max(F.to_date(occurrence_time("date_rev")))).first()[0]
+    end = F.when(F.col("logged"), F.col("end")).when(~F.col("open"), F.col("filed"))
+    watched = cases.join(ends, "dr_no", "left").select("crm_cd", "filed", end.alias("end"))
+    days = F.date_diff(F.coalesce("end", F.lit(last).cast("date"), "filed"), "filed")
+    return watched.select("crm_cd", F.greatest(days, F.lit(0)).alias("days"), F.col("end").isNotNull().alias("closed"))
+
+
+def share_open(durations: DataFrame) -> DataFrame:
+    """(crm_cd, days, at_risk, closed_count, open_share): the Kaplan-Meier estimate.
+
+    Cases that are still open count as long as they were followed. Durations are counted
+    first, so that a common crime code is a few thousand rows at most.
+    """
+    counts = durations.groupBy("crm_cd", "days").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("closed").alias("closed_count")
+    )
+    longest_first = Window.partitionBy("crm_cd").orderBy(F.desc("days"))
+    steps = counts.withColumn("at_risk", F.sum("n").over(longest_first)).where("closed_count > 0")
+    shares = F.product(1 - F.col("closed_count") / F.col("at_risk")).over(Window.partitionBy("crm_cd").orderBy("days"))
+    return steps.select("crm_cd", "days", "at_risk", "closed_count", shares.alias("open_share"))
+
+
+def case_clearance_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crime code, the share of cases still open after any number of days."""
+    return share_open(case_durations(crime_reports(spark, base_dir), report_revisions(spark, base_dir)))
+
+
+CASE_CLEARANCE_CURVE_SQL = """
+WITH v AS (SELECT dr_no, status, try_strptime(date_rev, '%m/%d/%Y %I:%M:%S %p')::DATE AS d FROM report_revisions),
+c AS (SELECT dr_no, crm_cd, min(day) AS filed, bool_or(status IS NULL OR status = 'IC') AS open
+      FROM (SELECT *, try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p')::DATE AS day
+            FROM (SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present))
+      WHERE day IS NOT NULL GROUP BY ALL),
+e AS (SELECT c.*, (SELECT count(*) FROM v WHERE v.dr_no = c.dr_no AND status IS NOT NULL AND d IS NOT NULL) AS versions,
+             (SELECT min(d) FROM v WHERE v.dr_no = c.dr_no AND status <> 'IC') AS ended FROM c),
+t AS (SELECT crm_cd, CASE WHEN versions > 0 THEN ended WHEN NOT open THEN filed END AS ended, filed FROM e),
+l AS (SELECT crm_cd, ended IS NOT NULL AS closed,
+             greatest(0, coalesce(ended, (SELECT max(d) FROM v), filed) - filed)::INTEGER AS days FROM t),
+r AS (SELECT a.crm_cd, a.days, (SELECT count(*) FROM l b WHERE b.crm_cd = a.crm_cd AND b.days >= a.days) AS at_risk,
+             count(*) AS closed_count FROM l a WHERE closed GROUP BY ALL)
+SELECT *, product(1 - closed_count / at_risk) OVER (PARTITION BY crm_cd ORDER BY days) AS open_share FROM r
+"""
+
+# The backlog as SQL (DuckDB dialect), looking up every case in every month.
 CASE_BACKLOG_BY_MONTH_SQL = """
 WITH c AS (
   SELECT dr_no, area, min(day) AS filed, min(status) AS own
