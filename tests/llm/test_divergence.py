@@ -31,7 +31,7 @@ def test_odd_rows(spark, scratch):
     rows = [(rng.choice(["a", "b", None]), rng.choice(["s", "t", "", None]), " ".join(rng.choices(words, k=8)))
             for _ in range(120)]
     rows += [("a", "empty", "1 2 3"), ("a", "empty", None), ("rare", "s", "once"), ("rare", "t", None)]
-    docs = spark.createDataFrame(rows, "lang string, source string, text string").withColumnRenamed("source", "source")
+    docs = spark.createDataFrame(rows, "lang string, source string, text string")
     docs.write.parquet(f"{scratch}/docs")
     assert_equals_sql(audit_sources(docs), f"'{scratch}/docs/*.parquet'")
     assert audit_sources(docs.limit(0)).count() == 0
