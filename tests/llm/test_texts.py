@@ -22,6 +22,7 @@ def test_pieces_across_chunks_equal_the_library(spark, vocabularies, monkeypatch
     path = os.path.join(vocabularies, sentencepiece_scan.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     monkeypatch.setattr(sentencepiece_scan, "CHUNK", 150)
+    monkeypatch.setattr(sentencepiece_scan, "SEGMENT", 4)
     draw = random.Random(1)
     parts = ["the", "ing", "tion", " ", "  ", "é", "日本", "a", "aa", "\n", "😀", "1"]
     rows = list(enumerate([*ODD, *("".join(draw.choices(parts, k=draw.randint(0, 400))) for _ in range(60))]))
