@@ -96,7 +96,7 @@ def with_next(docs: DataFrame, ranges: int) -> DataFrame:
     ends = docs.join(F.broadcast(ends), "doc_id").dropDuplicates(["doc_id", "range"])
     return (
         ranged.withColumn("ends", F.lit(False)).unionByName(ends.withColumn("ends", F.lit(True)))
-        .repartition(ranges, "range")
+        .repartitionById(ranges, "range")
         .sortWithinPartitions("range", "ends", "doc_id", "text")
     )
 
