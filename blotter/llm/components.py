@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.hot_keys import join_spread
 from blotter.session import cut_lineage
 
 
@@ -14,25 +15,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``(node, label)`` for every node of a link between two different
     nodes. Alternates the large-star and small-star steps, which replace each
     link by links to the smallest neighbour, until the links are stars around
-    the labels. Every step combines neighbours with pre-aggregated minima, so a
-    node with very many links is not gathered anywhere, and writes its links to
-    the shared checkpoint folder, so a lost executor costs one step at most.
+    the labels. Every step combines neighbours with pre-aggregated minima and
+    deals the links of a node with very many to several tasks, so they are not
+    gathered anywhere. It writes its links to the shared checkpoint folder, so
+    a lost executor costs one step at most.
     """
     def oriented(df: DataFrame) -> DataFrame:
         return df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
-    edges, before = cut_lineage(oriented(links), "links"), None
+    edges = cut_lineage(oriented(links), "links")
+    before = (edges.count(), None)
     while True:
+        # A step never has more than both directions of every link.
+        total = 2 * before[0]
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        least = least.select("a", F.least("a", "m").alias("m"), "n")
+        large = join_spread(both, least, "a", total).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.where("a <> b").distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = join_spread(large, lowest, "a", total).select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             lowest.select("a", F.col("m").alias("b"))
         )
         edges = cut_lineage(oriented(small), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
             break
         before = now

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import portions
 from blotter.llm.components import connected_components
+from blotter.llm.hot_keys import join_spread
 from blotter.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from blotter.session import cut_lineage
 
@@ -304,15 +305,18 @@ def near_duplicates(
         # The same text under the same id, or under none, was fetched more than once.
         sets = cut_lineage(sets.dropDuplicates(["set_id"]), "sets")
     labels = _connect(lists, sets, percent, light)
-    joined = rows.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "id", "size", F.coalesce("label", "set_id").alias("label")
+    # One text, and one component, may hold a large share of all rows.
+    worded, total = rows.where("size > 0"), rows.count()
+    own = worded.groupBy("set_id").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
+    own = own.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "label", F.coalesce("label", "set_id")
     )
-    named = joined.where("size > 0").groupBy("label").agg(F.min("id").alias("component_id"))
-    return joined.join(named, "label", "left").select(
-        F.col("id").alias(id_col),
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+    named = own.groupBy("label").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    own = join_spread(own, named, "label", total).select("set_id", "component_id", F.col("rows").alias("n"))
+    found = join_spread(worded, cut_lineage(own, "components"), "set_id", total).unionByName(
+        rows.where("size = 0").withColumn("component_id", F.col("id"))
     )
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
 
 
 def light_boundary(percent: int, met: float) -> int:
@@ -336,7 +340,7 @@ def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> Dat
     """
     need = F.expr(f"if(size <= {light}, 1, 1 + size div {SPAN})")
     rows = lists.withColumn("need", need)
-    links = labels = None
+    links, labels, total = None, None, lists.count()
     for turn in range(HUB_ROUNDS + 1):
         if labels is None:
             rest = rows.withColumn("label", F.col("set_id"))
@@ -347,10 +351,12 @@ def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> Dat
         # The original of many edited copies shares most of its entries: the best hub.
         order = F.xxhash64("set_id", F.lit(turn)) if turn else -F.col("entries") / F.col("size")
         first = F.min(F.struct(order.alias("order"), "set_id", "size", "need", "label"))
-        hubs = rest.groupBy("key").agg(first.alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-        hubs = hubs.where("lo < hi")
+        hubs = rest.groupBy("key").agg(
+            first.alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("n")
+        )
+        hubs = hubs.where("lo < hi").select("key", "hub", "n")
         if turn < HUB_ROUNDS:
-            met = rest.join(hubs, "key").selectExpr(
+            met = join_spread(rest, hubs, "key", total).selectExpr(
                 "hub.set_id as a", "set_id as b", "hub.label as x", "label as y", "hub.size as m", "size as n",
                 "least(need, hub.need) as need",
             )

@@ -9,7 +9,9 @@ import corpus_pipeline
 import numpy as np
 from blotter.llm import fingerprint, ngram_join, vector_join
 from blotter.llm.components import connected_components
+from blotter.llm.hot_keys import join_spread
 from blotter.llm.shingles import shingle_hashes
+from pyspark.sql import functions as F
 
 
 def reachable(links, nodes):
@@ -132,3 +134,22 @@ def test_vectors_with_missing_and_repeated_ids(spark):
         (None, 1, None, True), (None, 1, None, False), (7, 0, 7, True), (7, 2, 5, False), (5, 2, 5, True),
         (None, 2, 5, False), (None, 0, None, True),
     ])
+
+
+def test_spread_join_equals_a_plain_one(spark):
+    rows = spark.range(5_000).selectExpr("id", "if(id % 3 = 0, 7, id % 100) as key")
+    values = rows.groupBy("key").count().where("key <> 5").selectExpr("key", "key * 2 as twice", "count as n")
+    found = join_spread(rows, values, "key", 5_000)
+    assert found.columns == ["id", "key", "twice"]
+    want = Counter(map(tuple, rows.join(values, "key").select("id", "key", "twice").collect()))
+    assert Counter(map(tuple, found.collect())) == want
+    # Rows of the frequent key are joined in several tasks.
+    tasks = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spread = join_spread(rows, values, "key", 5_000).where("key = 7")
+        assert spread.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", tasks)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
