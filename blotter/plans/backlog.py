@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from blotter.plans.nearby import OPEN_STATUS
 from blotter.session import cut_lineage
 from blotter.sources import crime_reports, report_revisions
 
+#: Day whose statuses are reported unless another is asked for.
+AUDIT_DAY = dt.date(2020, 1, 1)
+
 
 def filed_cases(reports: DataFrame) -> DataFrame:
     """(dr_no, area, filed, own_status): every case with its first filing day and the
@@ -80,6 +85,27 @@ def case_backlog_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def status_on_day(cases: DataFrame, versions: DataFrame, day: dt.date) -> DataFrame:
+    """(dr_no, area, status, since): the cases filed by ``day`` as they stood then.
+
+    ``since`` is the date of the version that set the status, or the filing day if no
+    version is dated by ``day``. For one day an aggregation does what an as-of join
+    does for many, and tasks combine versions before the shuffle.
+    """
+    latest = F.max(F.struct("revision_id", "status", "dated")).alias("version")
+    known = versions.where(F.col("dated") <= F.lit(day)).groupBy("dr_no").agg(latest)
+    return cases.where(F.col("filed") <= F.lit(day)).join(known, "dr_no", "left").select(
+        "dr_no", "area", F.when(F.col("version").isNull(), F.col("own_status")).otherwise(F.col("version.status")).alias("status"),
+        F.coalesce("version.dated", "filed").alias("since"),
+    )
+
+
+def report_status_on_day(spark: SparkSession, base_dir: str, day: dt.date = AUDIT_DAY) -> DataFrame:
+    """Every case filed by ``day`` with the status it had on that day, for audits of
+    decisions taken then."""
+    return status_on_day(filed_cases(crime_reports(spark, base_dir)), dated_versions(report_revisions(spark, base_dir)), day)
+
+
 def case_durations(reports: DataFrame, revisions: DataFrame) -> DataFrame:
     """(crm_cd, days, closed): how long each case, a report number and crime code, was
     open, or has been so far.
@@ -154,3 +180,24 @@ s AS (SELECT m.month_end, c.dr_no, c.area, any_value(c.own) AS own, max(v.revisi
       FROM m JOIN c ON c.filed <= m.month_end LEFT JOIN v ON v.dr_no = c.dr_no AND v.dated <= m.month_end GROUP BY ALL)
 SELECT month_end, area, CASE WHEN latest IS NULL THEN own ELSE status END AS status, count(*) AS case_count FROM s GROUP BY ALL
 """
+
+#: Statuses on AUDIT_DAY.
+REPORT_STATUS_ON_DAY_SQL = """
+WITH filed AS (
+    SELECT dr_no, area, MIN(day) AS filed, MIN(status) AS own_status
+    FROM (
+        SELECT dr_no, area, status, CAST(TRY_STRPTIME(date_rptd, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS day
+        FROM (SELECT * FROM crimes_2010_2019 UNION ALL SELECT * FROM crimes_2020_present)
+    )
+    WHERE day IS NOT NULL GROUP BY dr_no, area
+), versions AS (
+    SELECT dr_no, status, CAST(TRY_STRPTIME(date_rev, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS dated,
+           ROW_NUMBER() OVER (PARTITION BY dr_no ORDER BY revision_id DESC) AS nth
+    FROM report_revisions
+    WHERE status IS NOT NULL AND TRY_STRPTIME(date_rev, '%m/%d/%Y %I:%M:%S %p') <= DATE '2020-01-01'
+)
+SELECT f.dr_no, area, CASE WHEN v.dr_no IS NULL THEN own_status ELSE v.status END AS status,
+       COALESCE(dated, filed) AS since
+FROM filed f LEFT JOIN versions v ON v.dr_no = f.dr_no AND nth = 1
+WHERE filed <= DATE '2020-01-01'
+"""

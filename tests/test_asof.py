@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import asof_join
-from blotter.plans.backlog import statuses_on
+from blotter.plans.backlog import status_on_day, statuses_on
 
 
 @pytest.mark.parametrize("period", [None, lambda: F.floor(F.col("_at") / 10)])
@@ -48,3 +48,17 @@ def test_status_of_a_case_on_a_day(spark):
         (7, day(2)): "IC", (7, day(3)): "IC", (7, day(5)): "AA", (7, day(8)): "AA", (7, day(9)): "IC",
         (8, day(9)): "AO", (7, None): "XX",
     }
+
+
+def test_statuses_on_one_day(spark):
+    def day(n):
+        return dt.date(2024, 1, n)
+
+    versions = [(7, 1, "IC", day(3)), (7, 3, "AA", day(5)), (7, 2, "AO", day(8)), (7, 4, "JA", day(9)), (9, 5, "AA", day(9))]
+    cases = [(7, 1, day(2), "IC"), (8, 1, day(8), None), (9, 2, day(4), "IC"), (10, 2, day(9), "IC")]
+    found = status_on_day(
+        spark.createDataFrame(cases, "dr_no long, area int, filed date, own_status string"),
+        spark.createDataFrame(versions, "dr_no long, revision_id long, status string, dated date"), day(8),
+    )
+    # The version of the 8th is older than that of the 5th; the last case is filed later.
+    assert sorted(map(tuple, found.collect())) == [(7, 1, "AA", day(5)), (8, 1, None, day(8)), (9, 2, "IC", day(4))]

@@ -68,6 +68,7 @@ CASES = [
     (patterns.method_code_pairs, patterns.METHOD_CODE_PAIRS_SQL),
     (patterns.near_repeat_crimes, patterns.NEAR_REPEAT_CRIMES_SQL),
     (backlog.case_backlog_by_month, backlog.CASE_BACKLOG_BY_MONTH_SQL),
+    (backlog.report_status_on_day, backlog.REPORT_STATUS_ON_DAY_SQL),
     (backlog.case_clearance_curve, backlog.CASE_CLEARANCE_CURVE_SQL),
     (nearby.solved_cases_nearby, nearby.SOLVED_CASES_NEARBY_SQL),
     (nearby.zip_by_nearest_point, nearby.ZIP_BY_NEAREST_POINT_SQL),
