@@ -35,6 +35,19 @@ def test_pieces_across_chunks_equal_the_library(spark, vocabularies, monkeypatch
     assert back == {i: t or "" for i, t in rows}
 
 
+def test_long_words_equal_the_library(vocabularies):
+    """Words whose neighbouring characters hardly ever share a piece."""
+    import sentencepiece
+
+    path = os.path.join(vocabularies, sentencepiece_scan.MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    draw = random.Random(3)
+    # Made up for the test.
+    words = ["".join(draw.choices(letters, k=5_000)) for letters in ("0123456789", "漢字", "abcXYZ01+/")]
+    for word, ids in zip(words, sentencepiece_scan.Pieces(path).encode(["▁" + w for w in words]), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(word)
+
+
 def test_packed_ids_and_places(spark, vocabularies):
     from tokenizers import Tokenizer
 
