@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.plans import approx, methods, shifts
@@ -44,6 +45,19 @@ def test_method_sets_equal_counting_all(spark, odd):
     assert methods.frequent_sets(crime_reports(spark, odd).limit(0)).count() == 0
 
 
+def test_sets_grow_by_one_code(spark):
+    lists = pa.array([["c", "a", "b"], ["b", "x", "a"], ["c", "b"], [], ["a", "b", "c", "d"]])
+    codes = pa.array(["a", "b", "c", "d"])
+    pairs, counts = methods.count_grown(lists, codes, [])
+    assert dict(zip(pairs, counts, strict=True)) == {1: 3, 2: 2, 3: 1, 6: 3, 7: 1, 11: 1}
+    # Of the pairs, only ab and bc are frequent; abc grows from ab, bcd from bc.
+    triples, counts = methods.count_grown(lists, codes, [np.array([1, 6])])
+    assert dict(zip(triples, counts, strict=True)) == {2: 2, 3: 1, 7: 1}
+    reports = spark.createDataFrame([("a b c d",)] * 3 + [("d  a\tb a",)] * 2 + [(" ",), (None,)], "mocodes string")
+    found = {r.codes: (r.code_count, r.report_count) for r in methods.frequent_sets(reports, one_in=2).collect()}
+    assert found == {"a b c": (3, 3), "a b d": (3, 5), "a c d": (3, 3), "b c d": (3, 3), "a b c d": (4, 3)}
+
+
 def test_planted_shifts_are_found():
     rng = np.random.default_rng(14)
     season = np.tile([90, 80, 100, 110, 120, 130, 140, 135, 120, 110, 95, 85], 12)
