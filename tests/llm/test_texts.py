@@ -175,6 +175,16 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert [r.lang_pred for r in language.identify_language(odd, model).orderBy("doc_id").collect()] == ["und"] * 3 + ["en"]
 
 
+def test_quality_learns_from_every_label(spark):
+    """Made-up texts, of which every seventh holds stray signs and is labelled poor."""
+    texts = ["word " * (k % 50 + 1) + str(k) + " $$" * (k % 7 == 0) for k in range(7_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    ranking = quality.fit_from_labels(docs, docs.selectExpr("id", "int(id % 7 > 0) as good"))
+    features = np.array([quality.text_features(t) for t in texts])
+    assert np.allclose(ranking.mean, features.mean(0)) and np.allclose(ranking.scale, np.maximum(features.std(0), 1e-3))
+    assert ((ranking.scores(features) >= quality.PASS_SCORE) == (np.arange(7_000) % 7 > 0)).all()
+
+
 def test_texts_without_letters_have_no_language(spark):
     model = language.fit_languages(spark.createDataFrame(
         [(k, "one word and another word", "en") for k in range(9)] + [(10 + k, "ein Wort und noch ein Wort", "de") for k in range(9)],
