@@ -17,8 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     link by links to the smallest neighbour, until the links are stars around
     the labels. Every step combines neighbours with pre-aggregated minima and
     deals the links of a node with very many to several tasks, so they are not
-    gathered anywhere. It writes its links to the shared checkpoint folder, so
-    a lost executor costs one step at most.
+    gathered anywhere. Links and minima are written to the shared checkpoint folder:
+    a lost executor costs one step at most, and every query stays a short one, as
+    planning long ones takes much of the driver's memory.
     """
     def oriented(df: DataFrame) -> DataFrame:
         return df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
@@ -30,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         total = 2 * before[0]
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        least = least.select("a", F.least("a", "m").alias("m"), "n")
+        least = cut_lineage(least.select("a", F.least("a", "m").alias("m"), "n"), "minima")
         large = join_spread(both, least, "a", total).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a <> b").distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        large = cut_lineage(large.where("a <> b").distinct(), "links")
+        lowest = cut_lineage(large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "minima")
         small = join_spread(large, lowest, "a", total).select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             lowest.select("a", F.col("m").alias("b"))
         )

@@ -230,7 +230,8 @@ def _compare(percent: int):
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs(a, b)`` whose sets are similar. A hub ``a`` with very
-    many partners is dealt to several tasks, each with a copy of its set."""
+    many partners is dealt to several tasks, each with a copy of its set. ``pairs`` is
+    read more than once, so it should be a written table."""
     slices = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_SLICE).cast("int").alias("n"))
     members = pairs.join(slices, "a").select(
         F.col("a").alias("hub"), F.col("b").alias("set_id"), F.expr("pmod(hash(b), n)").alias("slice")
@@ -287,10 +288,11 @@ def near_duplicates(
         .mapInArrow(_shared_lists, "key long, set_id long, size int, place int"),
         "lists",
     )
+    frequency.destroy()
     # A partner is at most 100 / percent times as large, so its need is known too.
-    able = lists.groupBy("set_id", "size").agg(F.count("*").alias("entries")).where(
+    able = cut_lineage(lists.groupBy("set_id", "size").agg(F.count("*").alias("entries")).where(
         f"size <= {light} / {percent} * 100 or entries >= 1 + size * {percent} div {100 * SPAN}"
-    )
+    ), "able")
     lists = lists.join(able.select("set_id", "entries"), "set_id")
     # An id can be missing or stand for several texts, so the text itself must fit too.
     fetched = able.select("set_id").join(
@@ -311,7 +313,8 @@ def near_duplicates(
     own = own.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id")
     )
-    named = own.groupBy("label").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    own = cut_lineage(own, "components")
+    named = cut_lineage(own.groupBy("label").agg(F.min("least").alias("component_id"), F.count("*").alias("n")), "components")
     own = join_spread(own, named, "label", total).select("set_id", "component_id", F.col("rows").alias("n"))
     found = join_spread(worded, cut_lineage(own, "components"), "set_id", total).unionByName(
         rows.where("size = 0").withColumn("component_id", F.col("id"))
@@ -354,7 +357,7 @@ def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> Dat
         hubs = rest.groupBy("key").agg(
             first.alias("hub"), F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("n")
         )
-        hubs = hubs.where("lo < hi").select("key", "hub", "n")
+        hubs = cut_lineage(hubs.where("lo < hi").select("key", "hub", "n"), "hubs")
         if turn < HUB_ROUNDS:
             met = join_spread(rest, hubs, "key", total).selectExpr(
                 "hub.set_id as a", "set_id as b", "hub.label as x", "label as y", "hub.size as m", "size as n",
@@ -378,7 +381,7 @@ def _connect(lists: DataFrame, sets: DataFrame, percent: int, light: int) -> Dat
         if turn < HUB_ROUNDS:
             # The hub that a set meets most; it need not be the hub of every shared list.
             pairs = pairs.where("4 * met >= need").groupBy("b").agg(F.max(F.struct("met", "a"))["a"].alias("a"))
-        pairs = pairs.select("a", "b")
+        pairs = cut_lineage(pairs.select("a", "b"), "pairs")
         found = cut_lineage(similar_pairs(pairs, sets, percent), "similar")
         if links is not None and found.isEmpty():
             continue

@@ -7,10 +7,11 @@ from collections import Counter
 
 import corpus_pipeline
 import numpy as np
-from blotter.llm import fingerprint, ngram_join, vector_join
+from blotter.llm import components, fingerprint, ngram_join, vector_join
 from blotter.llm.components import connected_components
 from blotter.llm.hot_keys import join_spread
 from blotter.llm.shingles import shingle_hashes
+from blotter.session import cut_lineage
 from pyspark.sql import functions as F
 
 
@@ -81,6 +82,22 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], *rows[4:]])
 
 
+def test_near_duplicates_plan_short_queries(spark, monkeypatch):
+    """Planning takes memory of Spark's driver with every exchange of a query."""
+    exchanges = []
+
+    def planned(df, name="intermediate"):
+        exchanges.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return cut_lineage(df, name)
+
+    for module in (components, ngram_join):
+        monkeypatch.setattr(module, "cut_lineage", planned)
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    found = ngram_join.near_duplicates(docs)
+    planned(found, "found")
+    assert max(exchanges) <= 12, exchanges
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
