@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import portions
@@ -31,8 +31,8 @@ from blotter.llm.hot_keys import join_spread
 from blotter.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from blotter.session import cut_lineage
 
-#: Cells of the table by which tasks tell common shingles from rare ones: one byte
-#: each, whatever the size of the corpus.
+#: Cells of the tables by which tasks tell common shingles from rare ones, and texts
+#: to compare from others: one byte each, whatever the size of the corpus.
 CELLS = 1 << 24
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 _CELL_SHIFT = np.uint64(40)
@@ -101,22 +101,27 @@ def frequency_classes(counts: DataFrame) -> np.ndarray:
     """Logarithmic frequency class of every cell, from ``counts(shingle, docs)``.
 
     Shingles that fall into one cell are counted together, which can only make
-    a rare one look common. Each task packs one block of the table, so the driver
-    receives ``CELLS`` bytes at most.
+    a rare one look common.
     """
-    cells = counts.groupBy(F.shiftrightunsigned("shingle", int(_CELL_SHIFT)).alias("cell")).agg(
-        F.least(F.lit(255), F.ceil(8 * F.log2(F.sum("docs")))).cast("int").alias("class")
+    return _cell_table(counts, "shingle", F.least(F.lit(255), F.ceil(8 * F.log2(F.sum("docs")))))
+
+
+def _cell_table(rows: DataFrame, hash_col: str, value: Column) -> np.ndarray:
+    """The aggregate ``value`` of the rows in every cell, 0 where there are none. Each
+    task packs one block of the table, so the driver receives ``CELLS`` bytes at most."""
+    cells = rows.groupBy(F.shiftrightunsigned(hash_col, int(_CELL_SHIFT)).alias("cell")).agg(
+        value.cast("int").alias("value")
     )
 
     def packed(frame: pd.DataFrame) -> pd.DataFrame:
         block = np.zeros(_BLOCK, np.uint8)
-        block[frame["cell"] % _BLOCK] = frame["class"]
-        return pd.DataFrame({"block": [frame["cell"].iloc[0] // _BLOCK], "classes": [block.tobytes()]})
+        block[frame["cell"] % _BLOCK] = frame["value"]
+        return pd.DataFrame({"block": [frame["cell"].iloc[0] // _BLOCK], "values": [block.tobytes()]})
 
     table = np.zeros(CELLS, np.uint8)
-    blocks = cells.groupBy(F.expr(f"cell div {_BLOCK}")).applyInPandas(packed, "block long, classes binary")
-    for block, classes in blocks.collect():
-        table[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(classes, np.uint8)
+    blocks = cells.groupBy(F.expr(f"cell div {_BLOCK}")).applyInPandas(packed, "block long, values binary")
+    for block, values in blocks.collect():
+        table[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(values, np.uint8)
     return table
 
 
@@ -194,6 +199,17 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(x[shared]) for x in rows], ["key", "set_id", "size", "place"])
 
 
+def _marked(marks: Broadcast):
+    """Of rows (id, text, text_hash), those whose hash falls into a marked cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column(2).to_numpy().view(np.uint64) >> _CELL_SHIFT
+            yield batch.filter(pa.array(marks.value[cells] > 0))
+
+    return run
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -293,16 +309,21 @@ def near_duplicates(
     able = cut_lineage(lists.groupBy("set_id", "size").agg(F.count("*").alias("entries")).where(
         f"size <= {light} / {percent} * 100 or entries >= 1 + size * {percent} div {100 * SPAN}"
     ), "able")
-    lists = lists.join(able.select("set_id", "entries"), "set_id")
+    # Every later step reads the lists, so they are joined once and written.
+    lists = cut_lineage(lists.join(able.select("set_id", "entries"), "set_id"), "lists")
     # An id can be missing or stand for several texts, so the text itself must fit too.
-    fetched = able.select("set_id").join(
+    fetched = cut_lineage(able.select("set_id").join(
         rows.groupBy("set_id").agg(F.min(F.struct("id", "text_hash")).alias("row")), "set_id"
-    )
+    ), "fetched")
+    # Most texts share no list. They are left out before the join, which would move them all.
+    marks = docs.sparkSession.sparkContext.broadcast(_cell_table(fetched, "row.text_hash", F.lit(1)))
+    texts = source.mapInArrow(_marked(marks), f"id {kind}, text string, text_hash long")
     sets = cut_lineage(
-        fetched.join(source, F.col("row.id").eqNullSafe(F.col("id")) & (F.col("row.text_hash") == F.col("text_hash")))
+        fetched.join(texts, F.col("row.id").eqNullSafe(F.col("id")) & (F.col("row.text_hash") == F.col("text_hash")))
         .select("set_id", "text").mapInArrow(_sets(words), "set_id long, shingles binary"),
         "sets",
     )
+    marks.destroy()
     if not sets.groupBy("set_id").count().where("count > 1").isEmpty():
         # The same text under the same id, or under none, was fetched more than once.
         sets = cut_lineage(sets.dropDuplicates(["set_id"]), "sets")

@@ -98,6 +98,31 @@ def test_near_duplicates_plan_short_queries(spark, monkeypatch):
     assert max(exchanges) <= 12, exchanges
 
 
+def test_near_duplicates_move_only_texts_that_share_a_list(spark, monkeypatch):
+    """What is shuffled must not grow with texts that resemble no other."""
+    moved, joins = [], []
+
+    def written(df, name="intermediate"):
+        if name == "hubs":
+            joins.append(df._jdf.queryExecution().executedPlan().toString().count("Join"))
+        return cut_lineage(df, name)
+
+    def joined(self, other, *args, **kwargs):
+        moved.extend([other.count()] if "text" in other.columns else [])
+        return join(self, other, *args, **kwargs)
+
+    join = type(spark.range(1)).join
+    monkeypatch.setattr(type(spark.range(1)), "join", joined)
+    monkeypatch.setattr(ngram_join, "cut_lineage", written)
+    copied = " ".join(map(str, range(60)))
+    rows = [copied, copied + " end", *(" ".join(f"{i}-{j}" for j in range(30)) for i in range(500))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i if i > 1 else 0 for i in range(len(rows))}
+    assert len(moved) == 1 and 2 <= moved[0] <= 5, moved
+    # The lists are read as written, not joined again for every step.
+    assert joins[0] == 0, joins
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
