crime_csv_quarantine: parse each CSV file once

Symptom: loading checked CSV extracts read and parsed every file twice, once for the typed tables and once for the damaged lines.
Evidence: with 2.42 million lines, a last stage parsed all of them again to write 73,022 damaged ones, 19 s of task time.
Fix: lines are written once, in a folder for each reason; the sound ones are then moved to their table, and only the damaged ones are read again. Tasks keep a file open for each reason, so no lines are sorted.
Effect: at 1 GB of input CPU 1491 -> 1443 s, shuffle 2.86 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 7.04 GB, longest task 40 -> 45 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7552 -> 7144 s, shuffle 17.10 -> 17.10 GB, spill 3.43 -> 3.32 GB, read 78.92 -> 42.25 GB, longest task 64 -> 68 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1495 -> 1444 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 7.04 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,6 +7,7 @@ later columns never shift. Surrounding spaces are kept on both sides.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -107,12 +108,17 @@ def csv_to_parquet(
     return union_by_position(written)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and its form of the path."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def require_absent(spark: SparkSession, paths: Iterable[str]) -> None:
     """Fail if any of ``paths`` exists, before a job writes the first of them."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     for path in paths:
-        place = hadoop.Path(path)
-        if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        fs, place = _file_system(spark, path)
+        if fs.exists(place):
             raise FileExistsError(f"{path} already exists")
 
 
@@ -133,6 +139,30 @@ def checked_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return lines.select(*[c.alias(n) for n, c in typed.items()], reason.alias("reason"))
 
 
+def _write_by_reason(lines: DataFrame, path: str) -> None:
+    """Write checked lines to ``<path>/reason=<reason>``, sound ones as 'sound'."""
+    conf, writers = lines.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    # A file for each reason stays open in a task, which otherwise sorts all its lines by reason first.
+    conf.set(writers, max(int(before), 3))
+    try:
+        lines.fillna("sound", ["reason"]).write.partitionBy("reason").parquet(path)
+    finally:
+        conf.set(writers, before)
+
+
+def _move_sound(spark: SparkSession, path: str, dest: str, schema: T.StructType) -> None:
+    """Make the sound lines that :func:`_write_by_reason` wrote the table ``dest``."""
+    fs, sound = _file_system(spark, f"{path}/reason=sound")
+    if not fs.exists(sound):
+        spark.createDataFrame([], schema).write.parquet(dest)
+        return
+    if not fs.rename(sound, _file_system(spark, dest)[1]):
+        raise OSError(f"could not move {sound} to {dest}")
+    # The sign of a whole table that Spark leaves where it writes one.
+    fs.create(_file_system(spark, f"{dest}/_SUCCESS")[1]).close()
+
+
 def load_checked_csv(
     spark: SparkSession,
     sources: Mapping[int, str],
@@ -146,16 +176,22 @@ def load_checked_csv(
     The sound lines of each source become ``<dest_dir>/<name>.parquet``, named as
     in :func:`csv_to_parquet`. The others go to ``<dest_dir>/quarantine.parquet``
     as (extract, ``key``, reason), repeats kept. Returns both, read back. The files
-    are parsed once for each of the two.
+    are parsed once: their lines are written by reason to a folder of ``<dest_dir>``,
+    from which the sound ones are moved to their place.
     """
     root = dest_dir.rstrip("/")
     dests = {no: f"{root}/{(names or {}).get(no, f'extract_{no}')}.parquet" for no in sources}
     quarantine = f"{root}/quarantine.parquet"
     require_absent(spark, [*dests.values(), quarantine])
+    checked = f"{root}/_checked-{uuid.uuid4().hex}"
     damaged = []
     for no, src in sources.items():
         lines = checked_csv(spark, src, schema)
-        lines.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(dests[no])
-        damaged.append(lines.where(F.col("reason").isNotNull()).select(F.lit(no).alias("extract"), key, "reason"))
+        _write_by_reason(lines, f"{checked}/{no}")
+        _move_sound(spark, f"{checked}/{no}", dests[no], schema)
+        others = spark.read.schema(lines.schema).parquet(f"{checked}/{no}")
+        damaged.append(others.select(F.lit(no).alias("extract"), key, "reason"))
     union_by_position(damaged).write.mode("errorifexists").parquet(quarantine)
+    fs, place = _file_system(spark, checked)
+    fs.delete(place, True)
     return {no: spark.read.parquet(path) for no, path in dests.items()}, spark.read.parquet(quarantine)

@@ -19,6 +19,7 @@ from blotter.sources import (
     read_table,
     write_csv,
 )
+from blotter.sources.files import checked_csv
 from tests.oracle import rows_of_spark
 
 # Made-up text that stresses CSV quoting: commas, doubled quotes, runs of
@@ -123,6 +124,44 @@ def test_damaged_lines_are_set_aside(spark, scratch):
     ]
 
 
+def test_checked_lines_are_parsed_once(spark, scratch, monkeypatch):
+    # Deliberately corrupted lines, made up for the test: some, none and all of a file; the last file has no lines.
+    texts = {1: ["1,5", "1,5", ",", "2,n/a", ",n/a", "2,n/a", "3"], 2: ["4,7"], 3: ["5,x", "6"], 4: []}
+    paths = {no: os.path.join(scratch, f"{no}.csv") for no in texts}
+    for no, lines in texts.items():
+        with open(paths[no], "w") as file:
+            file.write("\n".join(["id,n", *lines]) + "\n")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(*args):
+        lines = checked_csv(*args)
+
+        def count(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr("blotter.sources.files.checked_csv", counted)
+    schema = T.StructType().add("id", "long").add("n", "integer")
+    settings, out = spark.conf.getAll, os.path.join(scratch, "out")
+    sound, damaged = load_checked_csv(spark, paths, out, schema, key="id")
+    assert parsed.value == 10
+    assert {no: sorted(map(str, map(tuple, table.collect()))) for no, table in sound.items()} == {
+        1: ["(1, 5)", "(1, 5)", "(None, None)"], 2: ["(4, 7)"], 3: [], 4: [],
+    }
+    assert sorted(map(str, map(tuple, damaged.collect()))) == [
+        "(1, 2, 'bad_value')", "(1, 2, 'bad_value')", "(1, 3, 'field_count')", "(1, None, 'bad_value')",
+        "(3, 5, 'bad_value')", "(3, 6, 'field_count')",
+    ]
+    assert all(table.schema == schema for table in sound.values())
+    # Nothing but the tables is left, each marked as whole, and the session is as it was.
+    assert sorted(os.listdir(out)) == [*(f"extract_{no}.parquet" for no in texts), "quarantine.parquet"]
+    assert all("_SUCCESS" in os.listdir(os.path.join(out, table)) for table in os.listdir(out))
+    assert spark.conf.getAll.items() >= settings.items()
+
+
 def test_lists_from_csv_give_the_same_results(spark, odd, scratch):
     paths = {}
     for name in ("rev_geocodes", "zip_incomes", "police_stations"):
