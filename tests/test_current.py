@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from blotter.plans.current import STORED_SCHEMA, current_reports, merge_revisions, start_current_reports
+from blotter.plans.revisions import with_latest_status
 from blotter.schemas import CRIME_COLUMNS, CRIME_SCHEMA
 
 VERSION = "revision_id long, dr_no long, date_rev string, status string, status_desc string"
@@ -74,3 +75,25 @@ def test_an_unfinished_merge_never_happened(spark, reports, scratch):
     )
     assert sorted(map(str, current_reports(spark, scratch).collect())) == want
     assert merge_revisions(spark, spark.createDataFrame([(5, 1, None, "AO", None)], VERSION), scratch) == [2016]
+
+
+def test_only_revised_reports_are_searched_for_repeats(spark, reports, scratch, monkeypatch):
+    without_number = [report(None, 2018, "IC", area=area) for area in (1, 1, 2)]
+    reports = reports.union(spark.createDataFrame(without_number, CRIME_SCHEMA))
+    batch = spark.createDataFrame([(9, 3, None, "JA", None), (8, None, None, "AA", None)], VERSION)
+    searched, tables = [], []
+
+    def noted(rows, revisions):
+        searched.append(rows.count())
+        return with_latest_status(rows, revisions)
+
+    for root, short_batch in ((f"{scratch}/short", 1), (f"{scratch}/long", 0)):
+        start_current_reports(reports, spark.createDataFrame([], VERSION), root)
+        with monkeypatch.context() as patch:
+            patch.setattr("blotter.plans.current.with_latest_status", noted)
+            patch.setattr("blotter.plans.current._SHORT_BATCH", short_batch, raising=False)
+            assert merge_revisions(spark, batch, root) == [2018]
+        tables.append(sorted(map(tuple, current_reports(spark, root).collect()), key=str))
+    # Report 3 has three rows, which became equal; its year has 12. Rows without a number stay.
+    assert searched == [3, 12]
+    assert tables[0] == tables[1] and len(tables[0]) == 43 and sum(r[0] is None for r in tables[0]) == 2
